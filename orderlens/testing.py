@@ -33,10 +33,10 @@ def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
 def _norm(value):
     if isinstance(value, Decimal):
         return value.normalize()
-    if isinstance(value, list):
+    if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     if isinstance(value, dict):
-        return tuple(sorted((k, _norm(v)) for k, v in value.items()))
+        return tuple(_norm(v) for v in value.values())
     return value
 
 
