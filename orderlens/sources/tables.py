@@ -22,7 +22,7 @@ class SchemaMismatch(ValueError):
     """A stored table's columns cannot be read as the declared types."""
 
 
-def _conform(df: DataFrame, schema: StructType) -> DataFrame:
+def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Select the declared columns in order, cast to their declared types.
 
     A declared column missing from the input reads as NULL. Casts that are
@@ -101,7 +101,7 @@ class Tables:
             raw = self.raw(name)
             if self.strict:
                 check_schema(raw.schema, SCHEMAS[name], name)
-            df = _conform(raw, SCHEMAS[name])
+            df = conform(raw, SCHEMAS[name])
             self._cache[name] = df
         return self._cache[name]
 

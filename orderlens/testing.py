@@ -6,6 +6,7 @@ floating-point values with a relative tolerance.
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 from decimal import Decimal
@@ -31,6 +32,8 @@ def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def _norm(value):
+    if isinstance(value, datetime.datetime) and value.tzinfo is not None:
+        return value.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(value, Decimal):
         return value.normalize()
     if isinstance(value, (list, tuple)):
