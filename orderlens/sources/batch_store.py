@@ -30,8 +30,19 @@ class BatchStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._known: list[tuple[int, str]] | None = None
 
     def _commits(self) -> list[tuple[int, str]]:
+        """Committed (batch, attempt) pairs, read once and then kept up to date.
+
+        A store has one writer at a time; the list is read from storage when
+        the store is opened and extended by its own commits.
+        """
+        if self._known is None:
+            self._known = self._read_commits()
+        return self._known
+
+    def _read_commits(self) -> list[tuple[int, str]]:
         try:
             rows = self.spark.read.parquet(f"{self.root}/{_COMMITS}").collect()
         except AnalysisException as exc:
@@ -85,3 +96,4 @@ class Attempt:
         commit = self.store.spark.createDataFrame([(self.batch, self.attempt)],
                                                   "batch BIGINT, attempt STRING")
         commit.coalesce(1).write.mode("append").parquet(f"{self.store.root}/{_COMMITS}")
+        self.store._commits().append((self.batch, self.attempt))
