@@ -5,7 +5,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from orderlens.jobs.cleaning import clean_order_lines, quarantine_invalid_lines
 from orderlens.jobs.ingest import ingest_order_batch
+from orderlens.plans import quality
+from orderlens.sources.tables import Tables
 from orderlens.jobs.report_run import REPORTS, report_batch_run
 from orderlens.sources.tables import SchemaMismatch
 from orderlens.testing import spark_rows
@@ -52,3 +55,14 @@ def test_report_run_resumes_and_skips_finished_reports(spark, data_dir, scratch)
         assert os.path.exists(os.path.join(out, name, "_SUCCESS"))
         assert counts[name] == REPORTS[name](spark, folder).count()
     assert dict(spark_rows(report_batch_run(spark, folder, out))) == counts
+
+
+@pytest.mark.parametrize("job, plan", [(clean_order_lines, quality.clean_order_lines),
+                                       (quarantine_invalid_lines, quality.quarantine_invalid_lines)])
+def test_line_jobs_publish_their_rows(spark, data_dir, scratch, job, plan):
+    folder = os.path.join(data_dir, "odd")
+    out = os.path.join(scratch, "out")
+    written = sorted(spark_rows(job(spark, folder, out)))
+    assert os.path.exists(os.path.join(out, "table", "_SUCCESS"))
+    assert written == sorted(spark_rows(plan(Tables(spark, folder))))
+    assert sorted(spark_rows(job(spark, folder, out))) == written
