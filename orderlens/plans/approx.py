@@ -45,11 +45,12 @@ def approx_top_products(t: Tables, min_share: float = 0.01) -> DataFrame:
 
     Counts per product are exact (a partial aggregate per task collapses the
     hottest product before the shuffle), which is within any tolerance an
-    estimate would need, and the total is one scalar subquery.
+    estimate would need. The total is a scalar subquery over those per-product
+    counts, so Spark reuses their shuffle instead of deduplicating the lines twice.
     """
-    distinct_lines = valued_lines(t).select("productID")
-    total = distinct_lines.agg(F.count(F.lit(1))).scalar()
-    counts = distinct_lines.groupBy("productID").agg(F.count(F.lit(1)).alias("line_count"))
+    counts = (valued_lines(t).select("productID")
+              .groupBy("productID").agg(F.count(F.lit(1)).alias("line_count")))
+    total = counts.agg(F.sum("line_count")).scalar()
     return (counts.withColumn("share", F.col("line_count") / total)
             .where(F.col("share") >= min_share)
             .select("productID", "line_count", F.col("share").cast("double").alias("share")))

@@ -15,8 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.plans.facts import current_order_totals, valued_lines
+from orderlens.plans.facts import current_orders, valued_lines
 from orderlens.plans.sales import region_monthly_sales
+from orderlens.session import checkpoint_dir
 from orderlens.sources.tables import Tables, report
 
 
@@ -31,10 +32,14 @@ def monthly_sales_forecast(t: Tables, horizon: int = 3) -> DataFrame:
     Returns salesRegion, year, month, forecast_sales and the fitted
     trend_per_month. Forecasts below 0 are reported as 0.
     """
+    checkpoint_dir(t.spark)
+    # One row per region and month: aggregated once over the facts and
+    # checkpointed, since both the trend fit and the seasonal terms read it.
     series = (region_monthly_sales(t).where(F.col("total_sales").isNotNull())
               .select("salesRegion", "month",
                       _month_index(F.col("year"), F.col("month")).alias("x"),
-                      F.col("total_sales").cast("double").alias("y")))
+                      F.col("total_sales").cast("double").alias("y"))
+              .checkpoint())
     fit = (series.groupBy("salesRegion")
            .agg(F.count(F.lit(1)).alias("n"), F.sum("x").alias("sx"), F.sum("y").alias("sy"),
                 F.sum(F.col("x") * F.col("x")).alias("sxx"), F.sum(F.col("x") * F.col("y")).alias("sxy"),
@@ -68,13 +73,17 @@ def product_demand_forecast(t: Tables, window: int = 12, alpha: float = 0.3,
     months of units; ``suggested_reorder_level`` adds a ``safety`` margin and
     rounds up. Active means not discontinued (a NULL flag counts as active).
     """
-    dated = current_order_totals(t, "orderDate").where(F.col("orderDate").isNotNull())
-    last_x = dated.agg(F.max(_month_index(F.year("orderDate"), F.month("orderDate")))).scalar()
-    headers = dated.select("orderID", _month_index(F.year("orderDate"), F.month("orderDate")).alias("x"))
-    monthly = (valued_lines(t).select("orderID", "productID", "quantity")
-               .join(headers, "orderID")
-               .where(F.col("x") > last_x - window)
-               .groupBy("productID", "x").agg(F.sum("quantity").alias("units")))
+    checkpoint_dir(t.spark)
+    # Units per product and month over all current dated orders, aggregated
+    # once and checkpointed: it gives both the as-of month and the series.
+    headers = (current_orders(t).where(F.col("orderDate").isNotNull())
+               .select("orderID", _month_index(F.year("orderDate"), F.month("orderDate")).alias("x")))
+    all_months = (valued_lines(t).select("orderID", "productID", "quantity")
+                  .join(headers, "orderID")
+                  .groupBy("productID", "x").agg(F.sum("quantity").alias("units"))
+                  .checkpoint())
+    last_x = all_months.agg(F.max("x")).scalar()
+    monthly = all_months.where(F.col("x") > last_x - window)
     age = last_x - F.col("x")
     weight = F.lit(alpha) * F.pow(F.lit(1 - alpha), age)
     norm = 1 - (1 - alpha) ** window
