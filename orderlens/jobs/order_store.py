@@ -23,8 +23,13 @@ All tables live in a ``BatchStore``: a batch is written in full and then
 committed, and a committed batch number is never applied again, so applying
 the same batch twice, or replaying it after a crash, changes nothing.
 
-Each batch scans the stored state once per table, restricted by a semi-join
-to the orders the batch touches; writes are proportional to the batch.
+Tables keyed by order carry an ``order_block`` column (``orderID`` divided by
+``block_size``) and every file is sorted by it. A batch reads only the blocks
+its incoming rows fall in; the filter is pushed into the Parquet scan, whose
+row-group statistics skip the rest of the history. In a stream where new
+orders carry new IDs and re-versions concern recent orders, the state read per
+batch is bounded by the recent blocks, not by the whole state. Writes are
+proportional to the batch.
 """
 
 from __future__ import annotations
@@ -36,7 +41,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from orderlens.functions.measures import GROSS_SUM, NET_SUM, gross, net
 from orderlens.operators.versions import latest_per_key
@@ -45,6 +50,9 @@ from orderlens.sources.schemas import ORDER_DETAILS, ORDER_HEADERS
 from orderlens.sources.tables import conform
 
 LINE_KEY = ["orderID", "productID"]
+BLOCK = "order_block"
+# Order IDs per block of the order-keyed state tables.
+DEFAULT_BLOCK_SIZE = 1 << 16
 
 ALERTS = StructType.fromJson({"type": "struct", "fields": [
     {"name": "orderID", "type": "long", "nullable": True, "metadata": {}},
@@ -133,9 +141,11 @@ class OrderStore:
     """
 
     def __init__(self, spark: SparkSession, root: str, rollups: Iterable[str] = (),
-                 alerts: bool = False, quarantine: bool = False):
+                 alerts: bool = False, quarantine: bool = False,
+                 block_size: int = DEFAULT_BLOCK_SIZE):
         self.spark = spark
         self.store = BatchStore(spark, root)
+        self.block_size = block_size
         self.rollups = [ROLLUPS[name] for name in rollups]
         self.alerts = alerts
         self.quarantine = quarantine
@@ -148,6 +158,32 @@ class OrderStore:
             self._schemas[rollup.name] = rollup.contribution(empty_orders, empty_lines).schema
         return self._schemas[rollup.name]
 
+    def _block(self) -> Column:
+        return F.floor(F.col("orderID") / F.lit(self.block_size)).cast("long")
+
+    def _blocks_of(self, *frames: DataFrame) -> list:
+        """Order blocks of the given rows; a short list of numbers, one per block."""
+        ids = functools.reduce(DataFrame.unionByName, [f.select("orderID") for f in frames])
+        return [row[0] for row in ids.select(self._block().alias(BLOCK)).distinct().collect()]
+
+    def _read(self, table: str, schema: StructType, before: int | None = None,
+              blocks: list | None = None) -> DataFrame:
+        """An order-keyed table, only the given blocks when ``blocks`` is set."""
+        df = self.store.read(table, StructType([*schema.fields, StructField(BLOCK, LongType())]),
+                             before)
+        if blocks is not None:
+            known = [b for b in blocks if b is not None]
+            cond = F.col(BLOCK).isin(known) if known else F.lit(False)
+            if len(known) < len(blocks):
+                cond = cond | F.col(BLOCK).isNull()
+            df = df.where(cond)
+        return df.drop(BLOCK)
+
+    def _write(self, attempt, table: str, df: DataFrame) -> DataFrame:
+        """Write an order-keyed table sorted by block in each file; return the rows written."""
+        blocked = df.withColumn(BLOCK, self._block()).sortWithinPartitions(BLOCK)
+        return attempt.write(table, blocked).drop(BLOCK)
+
     def apply(self, batch: int, headers: DataFrame | None, lines: DataFrame | None) -> bool:
         """Fold one batch of raw header and line rows into the store.
 
@@ -159,18 +195,19 @@ class OrderStore:
             else self.spark.createDataFrame([], ORDER_HEADERS)
         lines = conform(lines, ORDER_DETAILS) if lines is not None \
             else self.spark.createDataFrame([], ORDER_DETAILS)
-        known = self.store.read("orders", ORDER_HEADERS, before=batch)
-        seen = self.store.read("lines", ORDER_DETAILS, before=batch)
+        blocks = self._blocks_of(headers, lines)
+        known = self._read("orders", ORDER_HEADERS, batch, blocks)
+        seen = self._read("lines", ORDER_DETAILS, batch, blocks)
         attempt = self.store.begin(batch)
 
         incoming = _latest(headers)
         stored = (_latest(known.join(incoming.select("orderID"), "orderID", "left_semi"))
                   .select("orderID", F.col("updatedAt").alias("__stored_at")))
-        changed = attempt.write("orders", incoming.join(stored, "orderID", "left")
+        changed = self._write(attempt, "orders", incoming.join(stored, "orderID", "left")
                                 .where(F.col("__stored_at").isNull()
                                        | (F.col("updatedAt") > F.col("__stored_at")))
                                 .drop("__stored_at"))
-        fresh = attempt.write("lines", lines.distinct()
+        fresh = self._write(attempt, "lines", lines.distinct()
                               .join(seen.select(*LINE_KEY), LINE_KEY, "left_anti"))
 
         if self.rollups:
@@ -183,10 +220,10 @@ class OrderStore:
                 attempt.write(rollup.name, self._delta(rollup, old_orders, old_lines,
                                                        new_orders, new_lines))
         if self.alerts:
-            alerted = self.store.read("alerts", ALERTS, before=batch).select("orderID")
-            attempt.write("alerts", _late(changed).join(alerted, "orderID", "left_anti"))
+            alerted = self._read("alerts", ALERTS, batch, blocks).select("orderID")
+            self._write(attempt, "alerts", _late(changed).join(alerted, "orderID", "left_anti"))
         if self.quarantine:
-            self._route_lines(attempt, batch, known, changed, fresh)
+            self._route_lines(attempt, batch, blocks, known, changed, fresh)
         attempt.commit()
         return True
 
@@ -202,28 +239,28 @@ class OrderStore:
                   .agg(*[F.sum(m).cast(after.schema[m].dataType).alias(m) for m in measures]))
         return summed.where(functools.reduce(operator.or_, [F.col(m) != 0 for m in measures]))
 
-    def _route_lines(self, attempt, batch: int, known: DataFrame, changed: DataFrame,
-                     fresh: DataFrame) -> None:
+    def _route_lines(self, attempt, batch: int, blocks: list, known: DataFrame,
+                     changed: DataFrame, fresh: DataFrame) -> None:
         headers = known.select("orderID").unionByName(changed.select("orderID"))
         held = fresh.join(headers, "orderID", "left_anti")
         admitted = fresh.join(headers, "orderID", "left_semi")
-        released_before = self.store.read("released", ORDER_DETAILS, before=batch)
-        waiting = (self.store.read("quarantine", ORDER_DETAILS, before=batch)
+        released_before = self._read("released", ORDER_DETAILS, batch, blocks)
+        waiting = (self._read("quarantine", ORDER_DETAILS, batch, blocks)
                    .join(released_before.select(*LINE_KEY), LINE_KEY, "left_anti"))
-        released = attempt.write("released", waiting.join(changed.select("orderID"),
-                                                          "orderID", "left_semi"))
-        attempt.write("quarantine", held)
-        attempt.write("curated", admitted.unionByName(released))
+        released = self._write(attempt, "released", waiting.join(changed.select("orderID"),
+                                                                 "orderID", "left_semi"))
+        self._write(attempt, "quarantine", held)
+        self._write(attempt, "curated", admitted.unionByName(released))
 
     # Reading the stored results.
 
     def current_orders(self) -> DataFrame:
         """One row per order: its latest version, every column as stored."""
-        return _latest(self.store.read("orders", ORDER_HEADERS))
+        return _latest(self._read("orders", ORDER_HEADERS))
 
     def distinct_lines(self) -> DataFrame:
         """Every distinct line seen, once."""
-        return self.store.read("lines", ORDER_DETAILS)
+        return self._read("lines", ORDER_DETAILS)
 
     def rollup(self, name: str) -> DataFrame:
         """A rollup's groups with their measures summed over all committed changes."""
@@ -236,14 +273,14 @@ class OrderStore:
 
     def late_alerts(self) -> DataFrame:
         """Alerted orders still late in their current version, values from that version."""
-        alerted = self.store.read("alerts", ALERTS).select("orderID")
+        alerted = self._read("alerts", ALERTS).select("orderID")
         return _late(self.current_orders()).join(alerted, "orderID", "left_semi")
 
     def quarantined_lines(self) -> DataFrame:
         """Lines still waiting for their order header."""
-        released = self.store.read("released", ORDER_DETAILS).select(*LINE_KEY)
-        return self.store.read("quarantine", ORDER_DETAILS).join(released, LINE_KEY, "left_anti")
+        released = self._read("released", ORDER_DETAILS).select(*LINE_KEY)
+        return self._read("quarantine", ORDER_DETAILS).join(released, LINE_KEY, "left_anti")
 
     def curated_lines(self) -> DataFrame:
         """Lines admitted because their order header had arrived."""
-        return self.store.read("curated", ORDER_DETAILS)
+        return self._read("curated", ORDER_DETAILS)

@@ -6,7 +6,9 @@ customer B to A, the old version of that order arriving again after the new
 one, and a line whose order never arrives.
 """
 
+import contextlib
 import datetime as dt
+import io
 from decimal import Decimal as D
 
 import pytest
@@ -144,3 +146,10 @@ def test_stream_with_restart(spark, golden, tmp_path):
     last = store.store.last_batch()
     assert not store.apply(last, frame(spark, "order_headers", BATCHES[2][0]), None)
     _same(order_results.customer_sales(store, golden), reports.customer_sales(golden))
+
+
+def test_state_reads_push_the_block_filter_into_the_scan(stored):
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        stored._read("orders", ORDER_HEADERS, blocks=[0, 1]).explain()
+    assert "PushedFilters: [In(order_block, [0,1])]" in out.getvalue()
