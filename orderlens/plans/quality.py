@@ -167,3 +167,41 @@ FROM {name}"""
 
 
 TABLE_KEY_PROFILE_SQL = "\nUNION ALL\n".join(_profile_sql(name) for name in SCHEMAS)
+
+
+@report
+def order_version_changes(t: Tables) -> DataFrame:
+    """Orders stored in more than one version, and what changed from first to last.
+
+    Per orderID with two or more distinct ``updatedAt`` values: the number of
+    versions, the first and last write times, the freight of the first and the
+    last version and its change (NULL when either is NULL), and whether the
+    order was shipped only in a later version. One grouping on orderID; the
+    first and last values are taken with ``min_by``/``max_by`` inside it.
+    """
+    versions = (t.order_headers.groupBy("orderID")
+                .agg(F.count_distinct("updatedAt").alias("versions"),
+                     F.min("updatedAt").alias("first_updated"),
+                     F.max("updatedAt").alias("last_updated"),
+                     F.min_by("freight", "updatedAt").alias("first_freight"),
+                     F.max_by("freight", "updatedAt").alias("last_freight"),
+                     F.min_by("shippedDate", "updatedAt").alias("first_shipped"),
+                     F.max_by("shippedDate", "updatedAt").alias("last_shipped")))
+    return (versions.where(F.col("versions") > 1)
+            .select("orderID", F.col("versions").cast("bigint").alias("versions"),
+                    "first_updated", "last_updated", "first_freight", "last_freight",
+                    (F.col("last_freight") - F.col("first_freight")).alias("freight_change"),
+                    (F.col("first_shipped").isNull() & F.col("last_shipped").isNotNull())
+                    .alias("shipped_in_later_version")))
+
+
+ORDER_VERSION_CHANGES_SQL = """
+SELECT orderID, count(DISTINCT updatedAt)::BIGINT AS versions,
+       min(updatedAt) AS first_updated, max(updatedAt) AS last_updated,
+       arg_min_null(freight, updatedAt) AS first_freight, arg_max_null(freight, updatedAt) AS last_freight,
+       arg_max_null(freight, updatedAt) - arg_min_null(freight, updatedAt) AS freight_change,
+       (arg_min_null(shippedDate, updatedAt) IS NULL AND arg_max_null(shippedDate, updatedAt) IS NOT NULL)
+         AS shipped_in_later_version
+FROM order_headers
+GROUP BY orderID
+HAVING count(DISTINCT updatedAt) > 1"""

@@ -417,3 +417,44 @@ FROM employees m JOIN employees r ON r.reportsTo = m.employeeID
 LEFT JOIN current_orders o ON o.employeeID = r.employeeID
 LEFT JOIN order_totals ot ON ot.orderID = o.orderID
 GROUP BY m.employeeID, m.lastName, m.firstName""")
+
+
+@report
+def employee_yearly_sales(t: Tables) -> DataFrame:
+    """Net sales per employee and calendar year, with the previous year's and the change.
+
+    A year appears for an employee who took at least one current dated order
+    in it (0 when those orders have no lines). ``previous_year_sales`` is NULL
+    when the employee has no row for the year before, and so is the change.
+    The previous year is found by a join on year - 1, not by position, so a
+    gap year is never compared across.
+    """
+    per_year = (_orders_with_totals(t, "employeeID", "orderDate")
+                .where(F.col("employeeID").isNotNull() & F.col("orderDate").isNotNull())
+                .groupBy("employeeID", F.year("orderDate").alias("year"))
+                .agg(F.sum("net").alias("net"))
+                .select("employeeID", "year", _zero("net", NET_SUM).alias("total_sales")))
+    previous = per_year.select("employeeID", (F.col("year") + 1).alias("year"),
+                               F.col("total_sales").alias("previous_year_sales"))
+    staff = t.employees.select("employeeID", "lastName", "firstName")
+    return (per_year.join(previous, ["employeeID", "year"], "left")
+            .join(staff, "employeeID")
+            .select("employeeID", "lastName", "firstName", "year", "total_sales",
+                    "previous_year_sales",
+                    (F.col("total_sales") - F.col("previous_year_sales")).cast(NET_SUM)
+                    .alias("change")))
+
+
+EMPLOYEE_YEARLY_SALES_SQL = with_ctes(CURRENT_ORDERS_SQL, LINES_SQL, ORDER_TOTALS_SQL, """per_year AS (
+  SELECT o.employeeID, year(o.orderDate)::INTEGER AS year,
+         coalesce(sum(ot.net), 0)::DECIMAL(38,4) AS total_sales
+  FROM current_orders o LEFT JOIN order_totals ot ON ot.orderID = o.orderID
+  WHERE o.employeeID IS NOT NULL AND o.orderDate IS NOT NULL
+  GROUP BY 1, 2
+)""", body="""
+SELECT p.employeeID, e.lastName, e.firstName, p.year, p.total_sales,
+       prev.total_sales AS previous_year_sales,
+       (p.total_sales - prev.total_sales)::DECIMAL(38,4) AS change
+FROM per_year p
+JOIN employees e ON e.employeeID = p.employeeID
+LEFT JOIN per_year prev ON prev.employeeID = p.employeeID AND prev.year = p.year - 1""")

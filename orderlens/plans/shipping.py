@@ -110,3 +110,32 @@ SELECT year(orderDate)::INTEGER AS year, month(orderDate)::INTEGER AS month,
        max(shippedDate - orderDate)::INTEGER AS max_days
 FROM current_orders WHERE orderDate IS NOT NULL
 GROUP BY 1, 2""")
+
+
+@report
+def shipper_on_time_rate_by_month(t: Tables) -> DataFrame:
+    """Per shipper and calendar month of shipping: shipped orders and the on-time share.
+
+    Counts current orders with a shipping date and a known shipper. An order is
+    on time when it has a required date and left on or before it.
+    """
+    shipped = current_orders(t).where(F.col("shippedDate").isNotNull() & F.col("shipVia").isNotNull())
+    on_time = F.col("requiredDate").isNotNull() & (F.col("shippedDate") <= F.col("requiredDate"))
+    counts = (shipped.groupBy(F.col("shipVia").alias("shipperID"),
+                              F.year("shippedDate").alias("year"),
+                              F.month("shippedDate").alias("month"))
+              .agg(F.count(F.lit(1)).alias("shipped_orders"),
+                   F.count(F.when(on_time, True)).alias("on_time_orders")))
+    return (counts.join(t.lookup("shippers").select("shipperID", "companyName"), "shipperID")
+            .select("shipperID", "companyName", "year", "month", "shipped_orders", "on_time_orders",
+                    (F.col("on_time_orders") / F.col("shipped_orders")).alias("on_time_rate")))
+
+
+SHIPPER_ON_TIME_RATE_BY_MONTH_SQL = with_ctes(CURRENT_ORDERS_SQL, body="""
+SELECT s.shipperID, s.companyName, year(o.shippedDate)::INTEGER AS year,
+       month(o.shippedDate)::INTEGER AS month, count(*)::BIGINT AS shipped_orders,
+       count(*) FILTER (WHERE o.shippedDate <= o.requiredDate)::BIGINT AS on_time_orders,
+       (count(*) FILTER (WHERE o.shippedDate <= o.requiredDate))::DOUBLE / count(*) AS on_time_rate
+FROM current_orders o JOIN shippers s ON o.shipVia = s.shipperID
+WHERE o.shippedDate IS NOT NULL
+GROUP BY s.shipperID, s.companyName, year(o.shippedDate), month(o.shippedDate)""")

@@ -20,10 +20,10 @@ _ENTRIES = [
         "discount_impact_by_product", "product_sales_ranking", "sales_by_ship_country",
         "region_monthly_sales", "customer_yearly_sales", "top_customers",
         "top_customers_by_country", "customer_avg_order_value", "customer_order_span",
-        "below_list_price_lines", "manager_team_sales"]],
+        "below_list_price_lines", "manager_team_sales", "employee_yearly_sales"]],
     *[(name, shipping, name) for name in [
         "late_shipments_by_shipper", "freight_by_shipper", "shipper_monthly_orders",
-        "order_fulfillment_times"]],
+        "order_fulfillment_times", "shipper_on_time_rate_by_month"]],
     *[(name, stock, name) for name in [
         "reorder_by_supplier", "stock_value_by_category", "products_never_sold"]],
     *[(name, staff, name) for name in [
@@ -33,7 +33,8 @@ _ENTRIES = [
         "orders_with_lines", "customer_orders_nested", "unwind_order_lines"]],
     *[(name, quality, name) for name in [
         "customers_without_orders", "orders_without_lines", "clean_order_lines",
-        "quarantine_invalid_lines", "reference_integrity_report", "table_key_profile"]],
+        "quarantine_invalid_lines", "reference_integrity_report", "table_key_profile",
+        "order_version_changes"]],
     ("approx_top_products", approx, "approx_top_products"),
     ("ingest_order_batch", ingest, "ingest_order_batch"),
     ("report_batch_run", report_run, "report_batch_run"),
