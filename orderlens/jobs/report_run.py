@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,13 +58,23 @@ def default_output(spark: SparkSession, folder: str) -> str:
     return state_folder(spark, f"report_batch_run/{digest}")
 
 
-def report_batch_run(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Write every report under ``output``; return (report, row_count) per report."""
+def report_batch_run(spark: SparkSession, folder: str, output: str | None = None,
+                     parallel: int = 4) -> DataFrame:
+    """Write every report under ``output``; return (report, row_count) per report.
+
+    The reports are independent, so up to ``parallel`` of them are written at
+    once: their Spark jobs share the cluster instead of queueing behind each
+    other's small final stages.
+    """
     output = output or default_output(spark, folder)
     t = Tables(spark, folder)
     staging = os.path.join(output, "_staging")
-    for name, build in REPORTS.items():
-        publish(build(t), os.path.join(output, name), staging)
+
+    def write(name: str) -> bool:
+        return publish(REPORTS[name](t), os.path.join(output, name), staging)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        list(pool.map(write, REPORTS))
     counts = [spark.read.parquet(os.path.join(output, name))
               .agg(F.count(F.lit(1)).alias("row_count"))
               .select(F.lit(name).alias("report"), "row_count")
