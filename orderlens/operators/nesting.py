@@ -58,3 +58,11 @@ def array_sum(array_col: str, value) -> Column:
     non_null = F.filter(values, lambda v: v.isNotNull())
     zero = F.lit(0).cast("decimal(38,2)")
     return F.aggregate(non_null, zero, lambda acc, v: (acc + v).cast("decimal(38,2)"))
+
+
+def first_element(array_col: str) -> Column:
+    """The array's element at index 0, NULL for an empty or NULL array.
+
+    ``get`` returns NULL out of range, where ``arr[0]`` under ANSI mode raises.
+    """
+    return F.get(F.col(array_col), 0)
