@@ -458,3 +458,46 @@ SELECT p.employeeID, e.lastName, e.firstName, p.year, p.total_sales,
 FROM per_year p
 JOIN employees e ON e.employeeID = p.employeeID
 LEFT JOIN per_year prev ON prev.employeeID = p.employeeID AND prev.year = p.year - 1""")
+
+
+@report
+def product_price_drift(t: Tables) -> DataFrame:
+    """Per product and calendar year of order: charged prices against the current list price.
+
+    Over distinct lines of current dated orders: lines with a price, their mean,
+    lowest and highest price, the product's list price, and how many lines were
+    charged below it. Lines are first counted per (product, year, price), so a
+    product on a large share of all lines reaches the join to ``products`` as a
+    few rows per year, never as one row per line.
+    """
+    headers = (current_orders(t).where(F.col("orderDate").isNotNull())
+               .select("orderID", F.year("orderDate").alias("year")))
+    per_price = (valued_lines(t).where(F.col("unitPrice").isNotNull())
+                 .select("orderID", "productID", "unitPrice")
+                 .join(headers, "orderID")
+                 .groupBy("productID", "year", "unitPrice")
+                 .agg(F.count(F.lit(1)).alias("n")))
+    products = t.products.select("productID", "productName", F.col("unitPrice").alias("list_price"))
+    priced = per_price.join(products, "productID")
+    below = F.when(F.col("unitPrice") < F.col("list_price"), F.col("n")).otherwise(F.lit(0))
+    return (priced.groupBy("productID", "productName", "year", "list_price")
+            .agg(F.sum("n").alias("priced_lines"),
+                 (F.sum(F.col("unitPrice") * F.col("n")) / F.sum("n")).cast("double").alias("avg_price"),
+                 F.min("unitPrice").alias("min_price"),
+                 F.max("unitPrice").alias("max_price"),
+                 F.sum(below).alias("below_list_lines"))
+            .select("productID", "productName", "year", "priced_lines", "avg_price",
+                    "min_price", "max_price", "list_price",
+                    F.col("below_list_lines").cast("bigint").alias("below_list_lines")))
+
+
+PRODUCT_PRICE_DRIFT_SQL = with_ctes(CURRENT_ORDERS_SQL, LINES_SQL, body="""
+SELECT l.productID, p.productName, year(o.orderDate)::INTEGER AS year,
+       count(*)::BIGINT AS priced_lines, avg(l.unitPrice)::DOUBLE AS avg_price,
+       min(l.unitPrice) AS min_price, max(l.unitPrice) AS max_price, p.unitPrice AS list_price,
+       count(*) FILTER (WHERE l.unitPrice < p.unitPrice)::BIGINT AS below_list_lines
+FROM lines l
+JOIN current_orders o ON o.orderID = l.orderID
+JOIN products p ON p.productID = l.productID
+WHERE o.orderDate IS NOT NULL AND l.unitPrice IS NOT NULL
+GROUP BY l.productID, p.productName, year(o.orderDate), p.unitPrice""")

@@ -20,7 +20,8 @@ _ENTRIES = [
         "discount_impact_by_product", "product_sales_ranking", "sales_by_ship_country",
         "region_monthly_sales", "customer_yearly_sales", "top_customers",
         "top_customers_by_country", "customer_avg_order_value", "customer_order_span",
-        "below_list_price_lines", "manager_team_sales", "employee_yearly_sales"]],
+        "below_list_price_lines", "manager_team_sales", "employee_yearly_sales",
+        "product_price_drift"]],
     *[(name, shipping, name) for name in [
         "late_shipments_by_shipper", "freight_by_shipper", "shipper_monthly_orders",
         "order_fulfillment_times", "shipper_on_time_rate_by_month"]],
