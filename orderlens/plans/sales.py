@@ -25,6 +25,7 @@ from orderlens.plans.facts import (
     with_ctes,
 )
 from orderlens.plans.reports import employee_regions
+from orderlens.session import checkpoint_dir
 from orderlens.sources.tables import Tables, report
 
 
@@ -501,3 +502,56 @@ JOIN current_orders o ON o.orderID = l.orderID
 JOIN products p ON p.productID = l.productID
 WHERE o.orderDate IS NOT NULL AND l.unitPrice IS NOT NULL
 GROUP BY l.productID, p.productName, year(o.orderDate), p.unitPrice""")
+
+
+# Fractions at which the recency, frequency and monetary values are cut into
+# five score bands.
+QUINTILE_CUTS = [0.2, 0.4, 0.6, 0.8]
+CUT_ACCURACY = 10_000
+
+
+def _score(value: str, cuts, higher_is_better: bool = True):
+    """1..5: one more than the number of cut points the value lies above.
+
+    For recency the scale is reversed, so the most recent customers score 5.
+    """
+    above = sum(F.when(F.get(cuts, i) < F.col(value), 1).otherwise(0)
+                for i in range(len(QUINTILE_CUTS)))
+    return (F.lit(1) + above) if higher_is_better else (F.lit(5) - above)
+
+
+@report
+def customer_rfm_segments(t: Tables) -> DataFrame:
+    """Recency, frequency and monetary value per ordering customer, each scored 1 to 5.
+
+    Over current orders with an order date: ``recency_days`` from the
+    customer's last order to the last order date in the data, ``frequency``
+    the number of orders, ``monetary`` their gross sales (0 without lines).
+    The four quintile cut points of each measure come from one
+    ``percentile_approx`` per measure (rank error at most 1/10,000 of the
+    customer count), read into the plan as scalar subqueries, so scoring is a
+    comparison per row with no global sort and no join.
+    """
+    checkpoint_dir(t.spark)
+    dated = _orders_with_totals(t, "customerID", "orderDate").where(F.col("orderDate").isNotNull())
+    # One row per customer, aggregated once and checkpointed: the cut points
+    # and the scoring all read it.
+    totals = (dated.groupBy("customerID")
+              .agg(F.max("orderDate").alias("last_order_date"),
+                   F.count(F.lit(1)).alias("frequency"),
+                   F.sum("gross").alias("gross"))
+              .checkpoint())
+    as_of = totals.agg(F.max("last_order_date")).scalar()
+    per_customer = totals.select(
+        "customerID", "last_order_date",
+        F.datediff(as_of, F.col("last_order_date")).alias("recency_days"),
+        "frequency", _zero("gross", GROSS_SUM).alias("monetary"))
+    cuts = {m: per_customer.agg(F.percentile_approx(F.col(m).cast("double"), QUINTILE_CUTS,
+                                                    CUT_ACCURACY)).scalar()
+            for m in ("recency_days", "frequency", "monetary")}
+    return (per_customer
+            .select("customerID", "last_order_date", "recency_days", "frequency", "monetary",
+                    _score("recency_days", cuts["recency_days"], higher_is_better=False)
+                    .alias("r_score"),
+                    _score("frequency", cuts["frequency"]).alias("f_score"),
+                    _score("monetary", cuts["monetary"]).alias("m_score")))

@@ -49,4 +49,5 @@ QUERIES["customer_sales_nested"] = (reports.customer_sales_nested, reports.CUSTO
 UNCHECKED = {
     "approx_distinct_customers_by_month": approx.approx_distinct_customers_by_month,
     "approx_line_value_quantiles": approx.approx_line_value_quantiles,
+    "customer_rfm_segments": sales.customer_rfm_segments,
 }

@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 
 from orderlens.plans import approx, forecast
-from orderlens.plans.facts import CURRENT_ORDERS_SQL, LINES_SQL, with_ctes
+from orderlens.plans import sales
+from orderlens.plans.facts import CURRENT_ORDERS_SQL, LINES_SQL, ORDER_TOTALS_SQL, with_ctes
 from orderlens.plans.sales import REGION_MONTHLY_SALES_SQL
 from orderlens.testing import duckdb_rows, spark_rows
 
@@ -101,3 +102,30 @@ def test_demand_forecast_matches_weighted_mean(spark, data_dir):
     for product, row in got.items():
         assert math.isclose(row[5], units.get(product, 0.0) / norm, rel_tol=1e-9, abs_tol=1e-9)
         assert row[6] == math.ceil(row[5] * 1.2)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_rfm_scores_follow_exact_quintiles(spark, data_dir, folder):
+    path = os.path.join(data_dir, folder)
+    got = {r[0]: r for r in spark_rows(sales.customer_rfm_segments(spark, path))}
+    _, rows = duckdb_rows(path, with_ctes(CURRENT_ORDERS_SQL, LINES_SQL, ORDER_TOTALS_SQL, body="""
+        SELECT o.customerID, max(o.orderDate),
+               (SELECT max(orderDate) FROM current_orders) - max(o.orderDate),
+               count(*), coalesce(sum(ot.gross), 0)
+        FROM current_orders o LEFT JOIN order_totals ot ON ot.orderID = o.orderID
+        WHERE o.orderDate IS NOT NULL GROUP BY o.customerID"""))
+    assert set(got) == {r[0] for r in rows}
+    for customer, last, recency, frequency, monetary in rows:
+        assert got[customer][1:5] == (last, recency, frequency, monetary)
+
+    def cuts(values):
+        ordered = sorted(float(v) for v in values)
+        return [ordered[max(0, math.ceil(q * len(ordered)) - 1)] for q in (0.2, 0.4, 0.6, 0.8)]
+
+    measures = {name: cuts([r[i] for r in rows]) for name, i in
+                (("recency", 2), ("frequency", 3), ("monetary", 4))}
+    for customer, _, recency, frequency, monetary in rows:
+        above = {name: sum(c < float(v) for c in measures[name]) for name, v in
+                 (("recency", recency), ("frequency", frequency), ("monetary", monetary))}
+        assert got[customer][5:] == (5 - above["recency"], 1 + above["frequency"],
+                                     1 + above["monetary"])
