@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.session import checkpoint_dir
+from orderlens.session import shared_folder
 
 
 @dataclass
@@ -36,7 +36,7 @@ def walk_up(nodes: DataFrame, node: str, parent: str, max_levels: int = 10_000)
     Node keys must be unique.
     """
     spark = nodes.sparkSession
-    checkpoint_dir(spark)
+    shared_folder(spark)
     ids = nodes.select(F.col(node).alias("__id")).where(F.col("__id").isNotNull())
     edges = (nodes.select(F.col(node).alias("child"), F.col(parent).alias("parent"))
              .where(F.col("child").isNotNull() & F.col("parent").isNotNull())

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.session import checkpoint_dir
+from orderlens.session import shared_folder
 
 # Bits Spark's monotonically_increasing_id keeps for the row position inside
 # a partition; the partition index sits above them.
@@ -45,7 +45,7 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank")
     ``order`` must be a total order (end it with a unique key) for the ranks
     to be deterministic.
     """
-    checkpoint_dir(df.sparkSession)
+    shared_folder(df.sparkSession)
     pos = "__pos"
     ordered = df.orderBy(*order).withColumn(pos, F.monotonically_increasing_id()).checkpoint()
     part = F.shiftright(F.col(pos), _ROW_BITS)

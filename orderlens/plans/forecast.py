@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from orderlens.plans.facts import current_orders, valued_lines
 from orderlens.plans.sales import region_monthly_sales
-from orderlens.session import checkpoint_dir
+from orderlens.session import shared_folder
 from orderlens.sources.tables import Tables, report
 
 
@@ -32,7 +32,7 @@ def monthly_sales_forecast(t: Tables, horizon: int = 3) -> DataFrame:
     Returns salesRegion, year, month, forecast_sales and the fitted
     trend_per_month. Forecasts below 0 are reported as 0.
     """
-    checkpoint_dir(t.spark)
+    shared_folder(t.spark)
     # One row per region and month: aggregated once over the facts and
     # checkpointed, since both the trend fit and the seasonal terms read it.
     series = (region_monthly_sales(t).where(F.col("total_sales").isNotNull())
@@ -73,7 +73,7 @@ def product_demand_forecast(t: Tables, window: int = 12, alpha: float = 0.3,
     months of units; ``suggested_reorder_level`` adds a ``safety`` margin and
     rounds up. Active means not discontinued (a NULL flag counts as active).
     """
-    checkpoint_dir(t.spark)
+    shared_folder(t.spark)
     # Units per product and month over all current dated orders, aggregated
     # once and checkpointed: it gives both the as-of month and the series.
     headers = (current_orders(t).where(F.col("orderDate").isNotNull())

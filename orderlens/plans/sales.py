@@ -25,7 +25,7 @@ from orderlens.plans.facts import (
     with_ctes,
 )
 from orderlens.plans.reports import employee_regions
-from orderlens.session import checkpoint_dir
+from orderlens.session import shared_folder
 from orderlens.sources.tables import Tables, report
 
 
@@ -532,7 +532,7 @@ def customer_rfm_segments(t: Tables) -> DataFrame:
     customer count), read into the plan as scalar subqueries, so scoring is a
     comparison per row with no global sort and no join.
     """
-    checkpoint_dir(t.spark)
+    shared_folder(t.spark)
     dated = _orders_with_totals(t, "customerID", "orderDate").where(F.col("orderDate").isNotNull())
     # One row per customer, aggregated once and checkpointed: the cut points
     # and the scoring all read it.

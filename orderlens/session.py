@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -36,24 +35,28 @@ def build_session(app_name: str = "orderlens", master: str | None = None,
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and job state.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the driver and all executors share, the same in every session.
 
-    Reads ``spark.checkpoint.dir`` from the session. Only when it is unset, as
-    in local tests, a fresh local folder is taken and recorded in the session.
+    This is the configured ``spark.checkpoint.dir``. Where it is unset, a
+    single-machine session uses the checkpoint folder it already has, or a
+    fresh temporary one; a cluster session fails, because no local folder is
+    seen by all executors. Also makes sure that ``checkpoint()`` can be used.
     """
     sc = spark.sparkContext
+    configured = sc.getConf().get("spark.checkpoint.dir")
     current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir() or configured
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="orderlens-ckpt-"))
+        if not current:
+            sc.setCheckpointDir(configured)
+        return configured
+    if not current:
+        if sc.master.split("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="orderlens-"))
     return sc.getCheckpointDir()
 
 
 def state_folder(spark: SparkSession, name: str) -> str:
-    """A named sub-folder of the checkpoint folder for one job's state."""
-    return os.path.join(checkpoint_dir(spark), name)
+    """A named sub-folder of the shared folder for one job's state."""
+    return f"{shared_folder(spark).rstrip('/')}/{name}"
