@@ -35,7 +35,7 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     values = np.zeros(len(hashes), np.uint64)
     for n in range(WORDS):
         word = np.zeros(len(hashes), np.uint64)
-        word[:len(hashes) - n] = hashes[n:]
+        word[:max(0, len(hashes) - n)] = hashes[n:]
         values = values * STEP + np.where(left > n, word, np.uint64(0))
     starts = (left >= WORDS) | (np.arange(len(hashes)) == np.repeat(first, lengths))
     owners, values = owners[starts], mixed(values[starts])
