@@ -159,8 +159,8 @@ def kept(component_id: Column) -> Column:
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     """``documents`` with one document of each group of near duplicates."""
-    dropped = near_duplicate_groups(documents).where("NOT kept").select(F.col("doc_id").alias("dropped"))
-    return documents.join(dropped, F.col("doc_id") == F.col("dropped"), "left_anti")
+    dropped = near_duplicate_groups(documents).where("NOT kept").select("doc_id")
+    return documents.join(dropped, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in documents.columns])
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
