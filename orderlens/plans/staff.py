@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.measures import NET_SUM, month_name
-from orderlens.operators.hierarchy import walk_up
+from orderlens.operators.hierarchy import ancestors, depths, parent_links, subtree_sums
 from orderlens.plans.facts import CURRENT_ORDERS_SQL, LINES_SQL, ORDER_TOTALS_SQL, with_ctes
 from orderlens.plans.sales import employee_net_sales
 from orderlens.sources.tables import Tables, report
@@ -85,16 +85,16 @@ SELECT month(birthDate)::INTEGER AS month, monthname(birthDate) AS month_name,
 FROM employees WHERE birthDate IS NOT NULL GROUP BY 1, 2"""
 
 
-def _walk(t: Tables):
-    return walk_up(t.employees.select("employeeID", "reportsTo"), "employeeID", "reportsTo")
+def _links(t: Tables) -> DataFrame:
+    return parent_links(t.employees, "employeeID", "reportsTo")
 
 
 @report
 def management_chain(t: Tables) -> DataFrame:
     """Every employee paired with each direct and indirect manager above them."""
-    return _walk(t).pairs.select(F.col("node").alias("employeeID"),
-                                 F.col("ancestor").alias("managerID"),
-                                 F.col("level").cast("int").alias("level"))
+    return ancestors(_links(t)).select(F.col("node").alias("employeeID"),
+                                       F.col("ancestor").alias("managerID"),
+                                       F.col("level").cast("int").alias("level"))
 
 
 _CHAIN_SQL = """chain AS (
@@ -120,14 +120,9 @@ def reporting_depth(t: Tables) -> DataFrame:
     Employees whose chain runs into a cycle get ``in_cycle`` true and NULL
     depth and head.
     """
-    walk = _walk(t)
-    deepest = (walk.pairs.groupBy("node")
-               .agg(F.max_by("ancestor", "level").alias("top"), F.max("level").alias("depth")))
-    cyclic = walk.cyclic.select("node", F.lit(True).alias("cyc"))
     staff = t.employees.select(F.col("employeeID").alias("node"))
-    joined = staff.join(deepest, "node", "left").join(cyclic, "node", "left")
-    in_cycle = F.coalesce("cyc", F.lit(False))
-    return joined.select(
+    in_cycle = F.coalesce("in_cycle", F.lit(False))
+    return staff.join(depths(_links(t)), "node", "left").select(
         F.col("node").alias("employeeID"),
         F.when(~in_cycle, F.coalesce("depth", F.lit(0))).cast("int").alias("depth"),
         F.when(~in_cycle, F.coalesce("top", "node")).alias("top_employeeID"),
@@ -160,14 +155,11 @@ def org_subtree_sales(t: Tables) -> DataFrame:
     own = (t.employees.select("employeeID")
            .join(employee_net_sales(t), "employeeID", "left")
            .select("employeeID", F.coalesce("net", F.lit(0)).cast(NET_SUM).alias("own_sales")))
-    below = (_walk(t).pairs.join(own, F.col("node") == own.employeeID)
-             .groupBy(F.col("ancestor").alias("employeeID"))
-             .agg(F.count(F.lit(1)).alias("below_count"), F.sum("own_sales").alias("below_sales")))
-    return (own.join(below, "employeeID", "left")
-            .select("employeeID", "own_sales",
-                    (F.coalesce("below_count", F.lit(0)) + 1).cast("bigint").alias("subtree_size"),
-                    (F.col("own_sales") + F.coalesce("below_sales", F.lit(0))).cast(NET_SUM)
-                    .alias("subtree_sales")))
+    values = own.select(F.col("employeeID").alias("node"), F.lit(1).cast("bigint").alias("subtree_size"),
+                        F.col("own_sales").alias("subtree_sales")).checkpoint()
+    sums = subtree_sums(_links(t), values, ["subtree_size", "subtree_sales"])
+    return (own.join(sums, own.employeeID == sums.node)
+            .select("employeeID", "own_sales", "subtree_size", F.col("subtree_sales").cast(NET_SUM).alias("subtree_sales")))
 
 
 ORG_SUBTREE_SALES_SQL = with_ctes(
