@@ -37,11 +37,6 @@ def measure(name: str) -> Column:
     raise ValueError(f"unknown measure {name!r}; use net, gross or quantity")
 
 
-def sum_type(name: str):
-    """The output type of a sum of the named measure."""
-    return {"net": NET_SUM, "gross": GROSS_SUM, "quantity": "bigint"}[name]
-
-
 def month_name(date_col: Column | str) -> Column:
     """Full English month name with a capital first letter, e.g. 'November'.
 

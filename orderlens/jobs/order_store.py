@@ -166,11 +166,9 @@ class OrderStore:
         ids = functools.reduce(DataFrame.unionByName, [f.select("orderID") for f in frames])
         return [row[0] for row in ids.select(self._block().alias(BLOCK)).distinct().collect()]
 
-    def _read(self, table: str, schema: StructType, before: int | None = None,
-              blocks: list | None = None) -> DataFrame:
+    def _read(self, table: str, schema: StructType, blocks: list | None = None) -> DataFrame:
         """An order-keyed table, only the given blocks when ``blocks`` is set."""
-        df = self.store.read(table, StructType([*schema.fields, StructField(BLOCK, LongType())]),
-                             before)
+        df = self.store.read(table, StructType([*schema.fields, StructField(BLOCK, LongType())]))
         if blocks is not None:
             known = [b for b in blocks if b is not None]
             cond = F.col(BLOCK).isin(known) if known else F.lit(False)
@@ -188,6 +186,7 @@ class OrderStore:
         """Fold one batch of raw header and line rows into the store.
 
         Returns False, changing nothing, when ``batch`` is already committed.
+        Batches may be applied in any order of their numbers.
         """
         if self.store.is_committed(batch):
             return False
@@ -196,8 +195,8 @@ class OrderStore:
         lines = conform(lines, ORDER_DETAILS) if lines is not None \
             else self.spark.createDataFrame([], ORDER_DETAILS)
         blocks = self._blocks_of(headers, lines)
-        known = self._read("orders", ORDER_HEADERS, batch, blocks)
-        seen = self._read("lines", ORDER_DETAILS, batch, blocks)
+        known = self._read("orders", ORDER_HEADERS, blocks)
+        seen = self._read("lines", ORDER_DETAILS, blocks)
         attempt = self.store.begin(batch)
 
         incoming = _latest(headers)
@@ -220,10 +219,10 @@ class OrderStore:
                 attempt.write(rollup.name, self._delta(rollup, old_orders, old_lines,
                                                        new_orders, new_lines))
         if self.alerts:
-            alerted = self._read("alerts", ALERTS, batch, blocks).select("orderID")
+            alerted = self._read("alerts", ALERTS, blocks).select("orderID")
             self._write(attempt, "alerts", _late(changed).join(alerted, "orderID", "left_anti"))
         if self.quarantine:
-            self._route_lines(attempt, batch, blocks, known, changed, fresh)
+            self._route_lines(attempt, blocks, known, changed, fresh)
         attempt.commit()
         return True
 
@@ -239,13 +238,13 @@ class OrderStore:
                   .agg(*[F.sum(m).cast(after.schema[m].dataType).alias(m) for m in measures]))
         return summed.where(functools.reduce(operator.or_, [F.col(m) != 0 for m in measures]))
 
-    def _route_lines(self, attempt, batch: int, blocks: list, known: DataFrame,
+    def _route_lines(self, attempt, blocks: list, known: DataFrame,
                      changed: DataFrame, fresh: DataFrame) -> None:
         headers = known.select("orderID").unionByName(changed.select("orderID"))
         held = fresh.join(headers, "orderID", "left_anti")
         admitted = fresh.join(headers, "orderID", "left_semi")
-        released_before = self._read("released", ORDER_DETAILS, batch, blocks)
-        waiting = (self._read("quarantine", ORDER_DETAILS, batch, blocks)
+        released_before = self._read("released", ORDER_DETAILS, blocks)
+        waiting = (self._read("quarantine", ORDER_DETAILS, blocks)
                    .join(released_before.select(*LINE_KEY), LINE_KEY, "left_anti"))
         released = self._write(attempt, "released", waiting.join(changed.select("orderID"),
                                                                  "orderID", "left_semi"))

@@ -2,22 +2,25 @@
 
 Each report is published as a folder that is complete or absent, so a run
 that stops part-way is resumed by running it again: reports already written
-are skipped and the rest are written. The returned table lists each report
-with the number of rows written for it.
+are skipped and the rest are written, also in a new session. After a change of
+the input, all reports are written anew beside the old ones. Current orders and
+the totals per order and per product are computed once and shared by all
+reports. The returned table lists each report with the number of its rows.
 """
 
 from __future__ import annotations
 
-import hashlib
-import os
+import posixpath
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.plans import reports
-from orderlens.session import state_folder
+from orderlens.jobs.cleaning import output_folder
+from orderlens.plans import facts, reports
 from orderlens.sources.folders import publish
+from orderlens.sources.schemas import SCHEMAS
 from orderlens.sources.tables import Tables
 
 # The fifteen reports in every variant, with default parameters.
@@ -53,9 +56,9 @@ REPORTS = {
 }
 
 
-def default_output(spark: SparkSession, folder: str) -> str:
-    digest = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:16]
-    return state_folder(spark, f"report_batch_run/{digest}")
+# Facts that most reports start from.
+SHARED_FACTS = {"current_orders": facts.current_orders, "order_totals": facts.order_totals,
+                "product_totals": facts.product_totals}
 
 
 def report_batch_run(spark: SparkSession, folder: str, output: str | None = None,
@@ -66,30 +69,21 @@ def report_batch_run(spark: SparkSession, folder: str, output: str | None = None
     once: their Spark jobs share the cluster instead of queueing behind each
     other's small final stages.
     """
-    output = output or default_output(spark, folder)
+    target = output_folder(spark, "report_batch_run", folder, output, list(SCHEMAS))
     t = Tables(spark, folder)
-    staging = os.path.join(output, "_staging")
+    for name, derive in SHARED_FACTS.items():
+        rows = derive(t)
+        path = posixpath.join(target, "_facts", name)
+        publish({"table": rows}, path)
+        t.derived[name] = spark.read.schema(rows.schema).parquet(posixpath.join(path, "table"))
 
     def write(name: str) -> bool:
-        return publish(REPORTS[name](t), os.path.join(output, name), staging)
+        return publish({"table": REPORTS[name](t)}, posixpath.join(target, name))
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         list(pool.map(write, REPORTS))
-    counts = [spark.read.parquet(os.path.join(output, name))
+    counts = [spark.read.parquet(posixpath.join(target, name, "table"))
               .agg(F.count(F.lit(1)).alias("row_count"))
               .select(F.lit(name).alias("report"), "row_count")
               for name in REPORTS]
-    result = counts[0]
-    for more in counts[1:]:
-        result = result.unionByName(more)
-    return result
-
-
-def _report_sql(name: str) -> str:
-    sql_name = "CUSTOMER_SALES_SQL" if name == "customer_sales_nested" else f"{name.upper()}_SQL"
-    return getattr(reports, sql_name)
-
-
-REPORT_BATCH_RUN_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{name}' AS report, count(*)::BIGINT AS row_count FROM ({_report_sql(name)})"
-    for name in REPORTS)
+    return reduce(DataFrame.unionByName, counts)

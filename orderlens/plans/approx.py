@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.operators.skew import spread_join
 from orderlens.plans.facts import current_orders, valued_lines
 from orderlens.sources.tables import Tables, report
 
@@ -31,8 +32,8 @@ def approx_line_value_quantiles(t: Tables, accuracy: int = QUANTILE_ACCURACY) ->
     """Approximate median and 90th percentile of gross line value per category."""
     products = t.products.where(F.col("categoryID").isNotNull()).select("productID", "categoryID")
     valued = (valued_lines(t).where(F.col("gross").isNotNull())
-              .select("productID", F.col("gross").cast("double").alias("gross"))
-              .join(products, "productID"))
+              .select("orderID", "productID", F.col("gross").cast("double").alias("gross")))
+    valued = spread_join(valued, products, "productID", spread_by="orderID")
     q = F.percentile_approx("gross", [0.5, 0.9], accuracy)
     return (valued.groupBy("categoryID")
             .agg(F.count(F.lit(1)).alias("line_count"), q.alias("q"))

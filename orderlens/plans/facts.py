@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.measures import gross, net
 from orderlens.operators.versions import latest_per_key
-from orderlens.sources.tables import Tables
+from orderlens.sources.tables import Tables, derived
 
 # Reference SQL fragments (DuckDB) for the same derivations, used by the
 # queries' own SQL statements.
@@ -47,14 +47,19 @@ def with_ctes(*ctes: str, body: str) -> str:
     return "WITH " + ",\n".join(ctes) + "\n" + body
 
 
+@derived
 def current_orders(t: Tables) -> DataFrame:
     """The current version of every order, all header columns."""
     return latest_per_key(t.order_headers, ["orderID"], "updatedAt")
 
 
 def lines(t: Tables) -> DataFrame:
-    """Distinct order lines, partitioned by orderID."""
-    return t.order_details.repartition("orderID").distinct()
+    """Distinct order lines, partitioned by orderID.
+
+    An orderID is never NULL. Saying so here gives every use of the lines the
+    same plan, so that Spark shuffles them once where a query needs them twice.
+    """
+    return t.order_details.where(F.col("orderID").isNotNull()).repartition("orderID").distinct()
 
 
 def valued_lines(t: Tables) -> DataFrame:
@@ -62,8 +67,9 @@ def valued_lines(t: Tables) -> DataFrame:
     return lines(t).withColumn("gross", gross()).withColumn("net", net())
 
 
+@derived
 def order_totals(t: Tables) -> DataFrame:
-    """Per orderID present in the lines: gross, net, quantity and line count.
+    """Per orderID present in the lines: gross, net, quantity, line count and lines with a gross value.
 
     A sum is NULL when every value in it is NULL. Orders need no header.
     """
@@ -71,7 +77,8 @@ def order_totals(t: Tables) -> DataFrame:
             .agg(F.sum("gross").alias("gross"),
                  F.sum("net").alias("net"),
                  F.sum("quantity").alias("quantity"),
-                 F.count(F.lit(1)).alias("line_count")))
+                 F.count(F.lit(1)).alias("line_count"),
+                 F.count("gross").alias("valued_count")))
 
 
 def current_order_totals(t: Tables, *header_cols: str) -> DataFrame:
@@ -80,6 +87,7 @@ def current_order_totals(t: Tables, *header_cols: str) -> DataFrame:
     return headers.join(order_totals(t), "orderID")
 
 
+@derived
 def product_totals(t: Tables) -> DataFrame:
     """Per productID in the lines: summed quantity, gross and net (NULL if none)."""
     return (valued_lines(t).groupBy("productID")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.plans.facts import CURRENT_ORDERS_SQL, current_orders, lines, with_ctes
@@ -21,7 +21,7 @@ from orderlens.sources.tables import Tables, report
 @report
 def customers_without_orders(t: Tables) -> DataFrame:
     """Customers whose ID appears in no order header version."""
-    return (t.customers.join(t.order_headers.select("customerID"), "customerID", "left_anti")
+    return (t.customers.join(t.order_headers.select("customerID").distinct(), "customerID", "left_anti")
             .select("customerID", "companyName", "country"))
 
 
@@ -57,13 +57,18 @@ LINE_RULES = ("no_order", "no_product", "bad_quantity", "no_price", "bad_discoun
 
 @report
 def quarantine_invalid_lines(t: Tables) -> DataFrame:
-    """One row per distinct order line and validation rule it breaks."""
+    """One row per distinct order line and validation rule it breaks.
+
+    Lines meet only the few product IDs that are unknown, not all products.
+    """
     order_ids = t.order_headers.select("orderID").distinct().withColumn("__has_order", F.lit(True))
-    product_ids = t.products.select("productID").distinct().withColumn("__has_product", F.lit(True))
-    checked = lines(t).join(order_ids, "orderID", "left").join(product_ids, "productID", "left")
+    unknown_products = (t.order_details.select("productID").distinct()
+                        .join(t.products.select("productID"), "productID", "left_anti")
+                        .withColumn("__no_product", F.lit(True)))
+    checked = lines(t).join(order_ids, "orderID", "left").join(unknown_products, "productID", "left")
     broken = {
         "no_order": F.col("__has_order").isNull(),
-        "no_product": F.col("__has_product").isNull(),
+        "no_product": F.col("__no_product").isNotNull() | F.col("productID").isNull(),
         "bad_quantity": F.col("quantity").isNull() | (F.col("quantity") <= 0),
         "no_price": F.col("unitPrice").isNull() | (F.col("unitPrice") < 0),
         "bad_discount": F.col("discount").isNull() | (F.col("discount") < 0) | (F.col("discount") > 1),
@@ -140,13 +145,17 @@ def _profile(t: Tables, name: str) -> DataFrame:
     df = t.table(name)
     keys = TABLE_KEYS[name]
     complete = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-    rows = df.agg(F.count(F.lit(1)).alias("row_count"),
-                  F.count(F.when(~complete, True)).alias("null_keys"))
-    distinct_keys = df.where(complete).select(*keys).distinct().agg(F.count(F.lit(1)))
-    distinct_rows = df.distinct().agg(F.count(F.lit(1)))
-    return rows.select(F.lit(name).alias("table_name"), "row_count",
-                       distinct_keys.scalar().alias("distinct_keys"), "null_keys",
-                       (F.col("row_count") - distinct_rows.scalar()).alias("repeated_rows"))
+    # One scan and one shuffle: rows partitioned by key are grouped by whole row, then by key.
+    per_key = (df.repartition(*keys).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
+               .groupBy(*keys).agg(F.sum("__copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")))
+
+    def total(value: Column) -> Column:
+        return F.coalesce(F.sum(value), F.lit(0)).cast("bigint")
+
+    return per_key.agg(F.lit(name).alias("table_name"), total(F.col("rows")).alias("row_count"),
+                       F.count_if(complete).alias("distinct_keys"),
+                       total(F.when(~complete, F.col("rows"))).alias("null_keys"),
+                       total(F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"))
 
 
 @report

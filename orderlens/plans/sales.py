@@ -246,12 +246,10 @@ GROUP BY 1, 2, 3""")
 @report
 def customer_yearly_sales(t: Tables) -> DataFrame:
     """Orders and gross sales per customer and calendar year."""
-    known = t.customers.select("customerID")
-    dated = (_orders_with_totals(t, "customerID", "orderDate")
-             .where(F.col("orderDate").isNotNull())
-             .join(known, "customerID", "left_semi"))
+    dated = _orders_with_totals(t, "customerID", "orderDate").where(F.col("orderDate").isNotNull())
     return (dated.groupBy("customerID", F.year("orderDate").alias("year"))
             .agg(F.count(F.lit(1)).alias("order_count"), F.sum("gross").alias("gross"))
+            .join(t.customers.select("customerID"), "customerID")  # unlike a semi-join, stays above the grouping
             .select("customerID", "year", "order_count",
                     _zero("gross", GROSS_SUM).alias("total_sales")))
 

@@ -65,8 +65,11 @@ GROUP BY c.categoryID, c.categoryName"""
 
 @report
 def products_never_sold(t: Tables) -> DataFrame:
-    """Products that appear on no order line (an anti-join on productID)."""
-    sold = t.order_details.select("productID")
+    """Products that appear on no order line.
+
+    Product IDs are made distinct first, so a best-seller reaches the join once.
+    """
+    sold = t.order_details.select("productID").distinct()
     return (t.products.join(sold, "productID", "left_anti")
             .select("productID", "productName", "unitsInStock", "discontinued"))
 

@@ -59,10 +59,9 @@ class BatchStore:
     def is_committed(self, batch: int) -> bool:
         return any(b == batch for b, _ in self._commits())
 
-    def read(self, table: str, schema: StructType, before: int | None = None) -> DataFrame:
-        """The union of the table's committed batches, those below ``before`` if given."""
-        paths = [f"{self.root}/{table}/{b}-{a}" for b, a in self._commits()
-                 if before is None or b < before]
+    def read(self, table: str, schema: StructType) -> DataFrame:
+        """The union of the table's committed batches."""
+        paths = [f"{self.root}/{table}/{b}-{a}" for b, a in self._commits()]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)

@@ -1,16 +1,21 @@
-"""Publishing a DataFrame as a folder that is either complete or absent.
+"""Publishing DataFrames as folders that are either complete or absent.
 
-Rows are written to a fresh staging folder and the finished folder is then
+Rows are written to a fresh staging folder, and the finished folder is then
 renamed into place through Hadoop's FileSystem, the same layer Spark writes
-through, so it works for any file system URI Spark can write. A folder
-holding ``_SUCCESS`` is complete; a job that stops mid-write leaves only an
-unpublished staging folder, which readers never look at.
+through. Several tables can be published together: one rename shows all of
+them or none. A job that fails removes its own staging folder.
+
+Published folders belong to one state of the input: ``input_state`` changes
+whenever an input file is added, replaced or removed, and jobs put it into the
+name of the folder they publish.
 """
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 import uuid
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,33 +25,41 @@ def _fs(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    fs, path = _fs(spark, posixpath.join(folder, "_SUCCESS"))
-    return bool(fs.exists(path))
-
-
 def exists(spark: SparkSession, folder: str) -> bool:
     fs, path = _fs(spark, folder)
     return bool(fs.exists(path))
 
 
-def publish(df: DataFrame, folder: str, staging_root: str) -> bool:
-    """Write ``df`` as Parquet to ``folder`` unless it is already complete.
+def input_state(spark: SparkSession, folder: str, tables: Iterable[str]) -> str:
+    """A short name for the present files of ``tables``: their paths, sizes and times."""
+    seen = hashlib.sha1()
+    for table in sorted(tables):
+        fs, path = _fs(spark, f"{folder}/{table}.parquet")
+        files, found = fs.listFiles(path, True), []
+        while files.hasNext():
+            file = files.next()
+            found.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+        seen.update("\n".join([table, *sorted(found)]).encode())
+    return seen.hexdigest()[:16]
 
-    Returns True when it wrote, False when a complete folder was already there.
-    Raises if ``folder`` exists without being complete, since that is not a
-    folder this function published.
+
+def publish(tables: Mapping[str, DataFrame], folder: str) -> bool:
+    """Write ``tables`` as sub-folders of ``folder``, all at once, unless it exists.
+
+    Returns True when it wrote. Only this function creates ``folder``, so an
+    existing one is complete.
     """
-    spark = df.sparkSession
-    if is_complete(spark, folder):
-        return False
+    spark = next(iter(tables.values())).sparkSession
     if exists(spark, folder):
-        raise FileExistsError(f"{folder} exists but is not a complete published folder")
-    staging = posixpath.join(staging_root, uuid.uuid4().hex)
-    df.write.parquet(staging)
-    fs, target = _fs(spark, folder)
-    fs.mkdirs(target.getParent())
-    _, source = _fs(spark, staging)
-    if not fs.rename(source, target):
-        raise OSError(f"could not publish {staging} as {folder}")
+        return False
+    staging = posixpath.join(posixpath.dirname(folder), "_staging", uuid.uuid4().hex)
+    fs, source = _fs(spark, staging)
+    try:
+        for name, rows in tables.items():
+            rows.write.parquet(posixpath.join(staging, name))
+        _, target = _fs(spark, folder)
+        if not fs.rename(source, target):
+            raise OSError(f"could not publish {staging} as {folder}")
+    finally:
+        fs.delete(source, True)  # gone already unless something failed
     return True

@@ -13,7 +13,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, LongType, StructType
 
 from orderlens.sources.schemas import FIXED_SIZE_TABLES, SCHEMAS
 
@@ -44,7 +44,8 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
 def check_schema(actual: StructType, declared: StructType, name: str) -> None:
     """Raise ``SchemaMismatch`` unless every declared column has its declared type.
 
-    Timestamps with or without a zone and extra columns are accepted.
+    Timestamps with or without a zone, 32-bit integers for 64-bit ones and extra
+    columns are accepted.
     """
     have = {f.name: f.dataType for f in actual.fields}
     problems = []
@@ -53,9 +54,9 @@ def check_schema(actual: StructType, declared: StructType, name: str) -> None:
             problems.append(f"{field.name}: missing")
             continue
         got = have[field.name]
-        if got != field.dataType and not (
-            got.typeName().startswith("timestamp") and field.dataType.typeName().startswith("timestamp")
-        ):
+        narrower = got == IntegerType() and field.dataType == LongType()
+        timestamps = got.typeName().startswith("timestamp") and field.dataType.typeName().startswith("timestamp")
+        if got != field.dataType and not narrower and not timestamps:
             problems.append(f"{field.name}: {got.simpleString()} is not {field.dataType.simpleString()}")
     if problems:
         raise SchemaMismatch(f"table {name}: " + "; ".join(problems))
@@ -78,6 +79,7 @@ class Tables:
         self.strict = strict
         self._frames = dict(frames or {})
         self._cache: dict[str, DataFrame] = {}
+        self.derived: dict[str, DataFrame] = {}  # facts computed before, by the name of their function
 
     @classmethod
     def from_frames(cls, spark: SparkSession, frames: Mapping[str, DataFrame]) -> "Tables":
@@ -121,6 +123,16 @@ class Tables:
         return self.table(name)
 
 
+def derived(fn: Callable[["Tables"], DataFrame]) -> Callable[["Tables"], DataFrame]:
+    """Let a fact of ``Tables`` be taken from ``derived`` if it was stored there."""
+
+    @functools.wraps(fn)
+    def get(tables: "Tables") -> DataFrame:
+        return tables.derived[fn.__name__] if fn.__name__ in tables.derived else fn(tables)
+
+    return get
+
+
 def report(fn: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Let a query taking ``Tables`` also be called as ``fn(spark, folder, **params)``."""
 

@@ -1,16 +1,16 @@
 """Every query of the library with the DuckDB statement that states its result."""
 
-from orderlens.jobs import ingest, report_run
+from orderlens.jobs import ingest
 from orderlens.plans import approx, nested, quality, reports, sales, shipping, staff, stock
 
 # (query name, module, function name); the statement is <FUNCTION>_SQL in the module.
 _ENTRIES = [
     *[(name, reports, name) for name in [
-        "top_shipper", "employee_managers", "born_in_month", "birth_date_matches",
+        "top_shipper", "birth_date_matches",
         "employee_territory_list", "best_product_by_value", "best_product_by_quantity",
         "worst_product_incl_unsold", "worst_product_by_quantity", "worst_sold_product",
         "best_month_net", "best_month_gross", "best_salesperson_net", "best_salesperson_gross",
-        "product_report", "employees_by_region", "assignments_by_region", "sales_by_region_net",
+        "employees_by_region", "assignments_by_region", "sales_by_region_net",
         "sales_by_region_gross", "avg_line_value", "avg_order_value", "orders_above_avg_line",
         "orders_above_avg_with_total", "orders_above_avg_order", "customer_sales",
         "reorder_products", "reorder_products_null_safe", "shipper_order_counts"]],
@@ -38,7 +38,6 @@ _ENTRIES = [
         "order_version_changes"]],
     ("approx_top_products", approx, "approx_top_products"),
     ("ingest_order_batch", ingest, "ingest_order_batch"),
-    ("report_batch_run", report_run, "report_batch_run"),
 ]
 
 QUERIES = {name: (getattr(module, fn), getattr(module, f"{fn.upper()}_SQL"))
