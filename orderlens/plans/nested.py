@@ -4,10 +4,12 @@ their orders, and flattening such arrays back into rows."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from orderlens.operators.nesting import nest, unwind
+from orderlens.operators.nesting import first_element, nest, unwind
+from orderlens.operators.skew import spread_join
 from orderlens.plans import reports
-from orderlens.plans.facts import CURRENT_ORDERS_SQL, LINES_SQL, current_orders, with_ctes
+from orderlens.plans.facts import CURRENT_ORDERS_SQL, LINES_SQL, current_orders, lines, with_ctes
 from orderlens.sources.tables import Tables, report
 
 
@@ -68,3 +70,28 @@ def unwind_order_lines(t: Tables) -> DataFrame:
 UNWIND_ORDER_LINES_SQL = with_ctes(CURRENT_ORDERS_SQL, LINES_SQL, body="""
 SELECT o.orderID, o.customerID, l.productID, l.unitPrice, l.quantity, l.discount
 FROM current_orders o LEFT JOIN lines l ON l.orderID = o.orderID""")
+
+
+@report
+def packing_slip_lines(t: Tables) -> DataFrame:
+    """One row per item of every order that has lines, to print packing slips.
+
+    Orders carry their lines as an array, from which each slip takes the first
+    product and the list of all products. Orders with an empty array give no row.
+    """
+    headers = current_orders(t).select("orderID", "shipName")
+    orders = nest(headers, lines(t), "orderID", ["productID", "quantity"], "lines", sort_by=["productID"])
+    items = unwind(orders.select("orderID", "shipName", first_element("lines")["productID"].alias("first_productID"),
+                                 F.col("lines.productID").alias("order_productIDs"), "lines"), "lines")
+    known = t.order_details.select("productID").distinct().join(
+        t.products.select("productID", "productName"), "productID", "left")
+    return spread_join(items, known, "productID", spread_by="orderID").select(
+        "orderID", "productID", "shipName", "productName", "quantity", "first_productID", "order_productIDs")
+
+
+PACKING_SLIP_LINES_SQL = with_ctes(CURRENT_ORDERS_SQL, LINES_SQL, """products_of AS (
+  SELECT orderID, list(productID ORDER BY productID) AS ids FROM lines GROUP BY orderID
+)""", body="""
+SELECT o.orderID, l.productID, o.shipName, p.productName, l.quantity, s.ids[1] AS first_productID, s.ids AS order_productIDs
+FROM current_orders o JOIN lines l ON l.orderID = o.orderID JOIN products_of s ON s.orderID = o.orderID
+LEFT JOIN products p ON p.productID = l.productID""")

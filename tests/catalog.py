@@ -1,7 +1,7 @@
 """Every query of the library with the DuckDB statement that states its result."""
 
 from orderlens.jobs import ingest
-from orderlens.plans import approx, nested, quality, reports, sales, shipping, staff, stock
+from orderlens.plans import approx, nested, patterns, quality, reports, sales, shipping, staff, stock
 
 # (query name, module, function name); the statement is <FUNCTION>_SQL in the module.
 _ENTRIES = [
@@ -31,7 +31,9 @@ _ENTRIES = [
         "territory_coverage", "employee_region_list", "birthdays_by_month",
         "management_chain", "reporting_depth", "org_subtree_sales"]],
     *[(name, nested, name) for name in [
-        "orders_with_lines", "customer_orders_nested", "unwind_order_lines"]],
+        "orders_with_lines", "customer_orders_nested", "unwind_order_lines", "packing_slip_lines"]],
+    *[(name, patterns, name) for name in [
+        "sales_cube", "open_order_backlog", "customer_cohort_retention", "products_bought_together"]],
     *[(name, quality, name) for name in [
         "customers_without_orders", "orders_without_lines", "clean_order_lines",
         "quarantine_invalid_lines", "reference_integrity_report", "table_key_profile",
