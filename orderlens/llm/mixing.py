@@ -103,13 +103,18 @@ def _last_finish(offered: DataFrame, sized: DataFrame) -> float:
     return within if within is not None else full["stretch"] / (4096 - full["stretch"])
 
 
+BROADCAST_SOURCES = 100_000
+
+
 def copies_taken(rows: DataFrame, plan: DataFrame) -> DataFrame:
     """Add source_size, target and ``copies`` to rows that have source and turn.
 
-    The plan has one short row per source, so rows with long texts are not
-    shuffled as long as Spark measures it small enough to broadcast.
+    The plan has one short row per source. It is broadcast if there are 100,000
+    sources at most, so that long texts stay where they are.
     """
-    plan = plan.withColumnRenamed("source", "of")
+    plan = slim_copy(plan.withColumnRenamed("source", "of"))
+    if plan.count() <= BROADCAST_SOURCES:
+        plan = F.broadcast(plan)
     extra = F.when(F.col("turn") <= F.col("last_turn"), 1).otherwise(0)
     return (rows.join(plan, F.col("source").eqNullSafe(F.col("of")), "left")
             .withColumn("copies", F.when(F.col("last_turn").isNull(), 0).otherwise(F.col("rounds") + extra))
