@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from orderlens.llm.storage import read_table, stored
+from orderlens.llm.words import in_pieces
 
 WHITE_SPACE = b" \t\n\v\f\r"
-TABLE_BYTES = 64 << 20
+TABLE_BYTES = 32 << 20
 LINK_FIELDS = [StructField("row", LongType()), StructField("local_group", LongType()),
                StructField("digest", BinaryType()), StructField("length", LongType())]
 MERGE_SCHEMA = "local_group long, text_group long, digest binary, text string"
@@ -78,7 +79,7 @@ def _link_in_partition(text_at: int, table_bytes: int):
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
         table = ContentTable(table_bytes)
-        for batch in batches:
+        for batch in in_pieces(batches):
             texts = batch.column(0).field(text_at)
             owners, digests = [], []
             for i, content in enumerate(contents(texts), row):
@@ -100,7 +101,7 @@ def _link_in_partition(text_at: int, table_bytes: int):
 def _merge_bucket(table_bytes: int):
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = ContentTable(table_bytes)
-        for batch in batches:
+        for batch in in_pieces(batches):
             groups, digests, texts = (batch.column(c) for c in ("local_group", "digest", "text"))
             owners = pa.array(map(table.put, digests.to_pylist(), contents(texts), groups.to_pylist()), pa.int64())
             unplaced = pc.if_else(pc.is_null(owners), texts, pa.scalar(None, texts.type))

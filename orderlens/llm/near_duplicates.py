@@ -33,12 +33,13 @@ BATCH = 25  # signature values compared at a time
 MISS = 1e-3  # chance of a sufficient similarity below which a pair is dropped
 NEIGHBOURS = 8
 BYTES = 2  # of each signature value
+PIECE_BYTES = 4 << 20
 
 SKETCH_SCHEMA = "doc_id long, n_shingles long, set_a long, set_b long, signature binary"
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in in_pieces(batches):
+    for batch in in_pieces(batches, PIECE_BYTES):
         values, starts = shingle_sets(batch.column("text"))
         rows = signatures(values, starts, BANDS * ROWS).astype(">u2")
         sums = [np.diff(np.append(np.uint64(0), np.cumsum(column))[starts]).view(np.int64)
@@ -105,14 +106,14 @@ def candidate_pairs(sketches: DataFrame) -> DataFrame:
 
 
 def _write_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in in_pieces(batches):
+    for batch in in_pieces(batches, PIECE_BYTES):
         values, starts = shingle_sets(batch.column("text"))
         sets = [values[a:b].tobytes() for a, b in zip(starts, starts[1:])]
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
 
 
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_pieces(batches, PIECE_BYTES):
         similar = []
         for a, b in zip(batch.column("of_a").to_pylist(), batch.column("of_b").to_pylist()):
             a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
