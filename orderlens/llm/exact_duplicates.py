@@ -103,9 +103,9 @@ def _merge_bucket(table_bytes: int):
         table = ContentTable(table_bytes)
         for batch in in_pieces(batches):
             groups, digests, texts = (batch.column(c) for c in ("local_group", "digest", "text"))
-            owners = pa.array(map(table.put, digests.to_pylist(), contents(texts), groups.to_pylist()), pa.int64())
-            unplaced = pc.if_else(pc.is_null(owners), texts, pa.scalar(None, texts.type))
-            yield pa.RecordBatch.from_arrays([groups, owners, digests, unplaced],
+            owners = list(map(table.put, digests.to_pylist(), contents(texts), groups.to_pylist()))
+            unplaced = texts.take(pa.array([i if owner is None else None for i, owner in enumerate(owners)], pa.int64()))
+            yield pa.RecordBatch.from_arrays([groups, pa.array(owners, pa.int64()), digests, unplaced],
                                              ["local_group", "text_group", "digest", "text"])
     return merge
 

@@ -1,6 +1,8 @@
 import re
 
-from orderlens.llm.exact_duplicates import drop_copies, exact_copies, link_copies
+import pyarrow as pa
+
+from orderlens.llm.exact_duplicates import _merge_bucket, drop_copies, exact_copies, link_copies
 
 
 def as_rows(found):
@@ -20,6 +22,17 @@ def test_small_tables_spill_and_find_the_same(rows_of):
     assert found == {i: (i % 7, len(range(i % 7, 60, 7)), i < 7) for i in range(60)}
 
 
+def test_merging_part_of_a_batch():
+    texts = [f"text {i % 20} " * 40 for i in range(50)]
+    batch = pa.RecordBatch.from_pydict({"local_group": list(range(50)), "digest": [text.encode()[:16] for text in texts],
+                                        "text": texts}).slice(7)
+    rows = [row for found in _merge_bucket(2000)([batch]) for row in found.to_pylist()]
+    assert [row["local_group"] for row in rows] == list(range(7, 50))
+    for row in rows:
+        assert row["text"] == (texts[row["local_group"]] if row["text_group"] is None else None)
+    assert 0 < sum(row["text"] is None for row in rows) < 43
+
+
 def test_odd_rows_keep_one_of_equal_rows(odd_rows):
     kept = drop_copies(odd_rows)
     assert kept.columns == odd_rows.columns
