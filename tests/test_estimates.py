@@ -4,10 +4,12 @@ import bisect
 import math
 import os
 from collections import defaultdict
+from datetime import date
 
-import numpy as np
 import pytest
 
+from golden import golden_tables
+
 from orderlens.plans import approx, forecast
 from orderlens.plans import sales
 from orderlens.plans.facts import CURRENT_ORDERS_SQL, LINES_SQL, ORDER_TOTALS_SQL, with_ctes
@@ -53,55 +55,49 @@ def test_line_value_quantiles_within_one_percent_of_rank(spark, data_dir, folder
             assert lo - slack <= target <= hi + slack
 
 
-def test_monthly_forecast_matches_direct_fit(spark, data_dir):
-    path = os.path.join(data_dir, "sf0.001")
-    got = spark_rows(forecast.monthly_sales_forecast(spark, path, horizon=3))
-    _, rows = duckdb_rows(path, REGION_MONTHLY_SALES_SQL)
-    series = defaultdict(list)
-    for region, year, month, total in rows:
-        if total is not None:
-            series[region].append((year * 12 + month - 1, month, float(total)))
-    expected = {}
-    for region, points in series.items():
-        x = np.array([p[0] for p in points], dtype=float)
-        y = np.array([p[2] for p in points])
-        b, a = np.polyfit(x, y, 1) if len(set(x)) > 1 else (0.0, y.mean())
-        season = defaultdict(list)
-        for xi, month, yi in points:
-            season[month].append(yi - (a + b * xi))
-        last = int(x.max())
-        for step in range(1, 4):
-            xf = last + step
-            value = a + b * xf + np.mean(season.get(xf % 12 + 1, [0.0]))
-            expected[(region, xf // 12, xf % 12 + 1)] = max(value, 0.0)
-    assert {(r[0], r[1], r[2]) for r in got} == set(expected)
-    for region, year, month, value, _ in got:
-        assert math.isclose(value, expected[(region, year, month)], rel_tol=1e-6, abs_tol=1e-3)
-
-
-def test_demand_forecast_matches_weighted_mean(spark, data_dir):
-    path = os.path.join(data_dir, "sf0.001")
-    window, alpha = 12, 0.3
-    got = {r[0]: r for r in spark_rows(forecast.product_demand_forecast(spark, path))}
-    _, rows = duckdb_rows(path, with_ctes(CURRENT_ORDERS_SQL, LINES_SQL, body="""
-        SELECT l.productID, year(o.orderDate) * 12 + month(o.orderDate) - 1 AS x, l.quantity
+HELD_BACK = [date(2022, 12, 1), date(2023, 1, 1), date(2023, 12, 1), date(2024, 1, 1)]
+
+
+def month_before(month):
+    return date(month.year - (month.month == 1), (month.month - 2) % 12 + 1, 1)
+
+
+def test_region_forecast_beats_the_year_before(spark, data_dir):
+    path = os.path.join(data_dir, "sf0.01")
+    actual = {(region, year, month): float(total or 0)
+              for region, year, month, total in duckdb_rows(path, REGION_MONTHLY_SALES_SQL)[1]}
+    error = error_of_year_before = 0
+    for month in HELD_BACK:
+        for row in forecast.monthly_sales_forecast(spark, path, horizon=1, until=month_before(month)).collect():
+            assert (row["year"], row["month"]) == (month.year, month.month)
+            sold = actual[row["salesRegion"], month.year, month.month]
+            error += abs(row["forecast_sales"] - sold)
+            error_of_year_before += abs(actual[row["salesRegion"], month.year - 1, month.month] - sold)
+    assert error < 0.9 * error_of_year_before
+
+
+def test_demand_forecast_beats_the_year_before(spark, data_dir):
+    path = os.path.join(data_dir, "sf0.01")
+    units = {(year, month): total for year, month, total in duckdb_rows(path, with_ctes(CURRENT_ORDERS_SQL, LINES_SQL, body="""
+        SELECT year(o.orderDate), month(o.orderDate), sum(l.quantity)
         FROM valued_lines l JOIN current_orders o ON o.orderID = l.orderID
-        WHERE o.orderDate IS NOT NULL"""))
-    _, months = duckdb_rows(path, with_ctes(CURRENT_ORDERS_SQL, LINES_SQL, body="""
-        SELECT max(year(o.orderDate) * 12 + month(o.orderDate) - 1)
-        FROM current_orders o WHERE o.orderDate IS NOT NULL
-          AND o.orderID IN (SELECT orderID FROM lines)"""))
-    last = months[0][0]
-    units = defaultdict(float)
-    for product, x, quantity in rows:
-        if quantity is not None and x > last - window:
-            units[product] += alpha * (1 - alpha) ** (last - x) * quantity
-    _, active = duckdb_rows(path, "SELECT productID FROM products WHERE discontinued IS DISTINCT FROM true")
-    assert set(got) == {r[0] for r in active}
-    norm = 1 - (1 - alpha) ** window
-    for product, row in got.items():
-        assert math.isclose(row[5], units.get(product, 0.0) / norm, rel_tol=1e-9, abs_tol=1e-9)
-        assert row[6] == math.ceil(row[5] * 1.2)
+        JOIN products p ON p.productID = l.productID AND p.discontinued IS DISTINCT FROM true
+        WHERE o.orderDate IS NOT NULL GROUP BY 1, 2"""))[1]}
+    error = error_of_year_before = 0
+    for month in HELD_BACK:
+        rows = forecast.product_demand_forecast(spark, path, until=month_before(month)).collect()
+        assert all(row["suggested_reorder_level"] == math.ceil(1.2 * row["forecast_units"]) for row in rows)
+        sold = float(units[month.year, month.month])
+        error += abs(sum(row["forecast_units"] for row in rows) - sold)
+        error_of_year_before += abs(float(units[month.year - 1, month.month]) - sold)
+    assert error < 0.8 * error_of_year_before
+
+
+def test_regions_are_forecast_from_the_same_month(spark):
+    tables = golden_tables(spark)
+    rows = forecast.monthly_sales_forecast(tables, horizon=2).collect()
+    assert len({row["salesRegion"] for row in rows}) == 2
+    assert {(row["year"], row["month"]) for row in rows} == {(2021, 4), (2021, 5)}  # the last order, of no region, is of March
 
 
 @pytest.mark.parametrize("folder", FOLDERS)

@@ -104,6 +104,19 @@ def test_any_split_gives_same_result(spark, golden, tmp_path):
     assert spark_rows(order_results.quarantined_lines(reversed_store)) == [ORPHAN]
 
 
+@pytest.mark.parametrize("order", [(0, 2, 1), (1, 2, 0), (2, 0, 1), (2, 1, 0)])
+def test_batches_may_come_in_any_order_of_their_numbers(spark, golden, tmp_path, order):
+    store = OrderStore(spark, str(tmp_path / "store"), rollups=["customer_sales"], quarantine=True)
+    for number in order:
+        headers, lines = (frame(spark, name, rows) for name, rows in
+                          zip(("order_headers", "order_details"), BATCHES[number]))
+        assert store.apply(number, headers, lines)
+        assert not store.apply(number, headers, lines)
+    _same(order_results.customer_sales(store, golden), reports.customer_sales(golden))
+    assert sorted(spark_rows(store.distinct_lines())) == sorted([*LINES.values(), ORPHAN])
+    assert spark_rows(order_results.quarantined_lines(store)) == [ORPHAN]
+
+
 def test_late_alerts_once_per_order(spark, tmp_path):
     def header(order, shipped, updated):
         return (order, "A", 1, dt.date(2024, 1, 1), dt.date(2024, 1, 10), shipped, 1, updated)
