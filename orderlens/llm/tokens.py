@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 FILE = "byte_bpe_50k.json"
-KNOWN_WORDS = 400_000  # words remembered between batches
+KNOWN_WORDS = 300_000  # words remembered between batches, about
 WORDS_AT_ONCE = 200
 IRREGULAR = r"^\s| [\s\x00-\x1f\x{85}\p{Z}]| $"  # spaces that may belong to the piece before
 
@@ -41,9 +41,6 @@ class WordTokenizer:
         tokens = sorted(self.tokenizer.get_vocab().items(), key=lambda item: item[1])
         self.widths = np.array([len(token) for token, _ in tokens])  # a token has one character per byte
         self.ends_sentence = np.array([token[-1] in ".!?" or "Ċ" in token for token, _ in tokens])
-        self._forget()
-
-    def _forget(self) -> None:
         self.places: dict[str, int] = {}
         self.starts = np.zeros(1, np.int64)
         self.ids = np.zeros(0, np.uint32)
@@ -72,8 +69,6 @@ class WordTokenizer:
         lists = pc.split_pattern(pc.if_else(pa.array(irregular), "", texts), " ")
         counts = pc.list_value_length(lists).to_numpy(zero_copy_only=False).astype(np.int64)
         words = lists.flatten().dictionary_encode()
-        if len(self.places) > KNOWN_WORDS:
-            self._forget()
         vocabulary = words.dictionary.to_pylist()
         if new := [word for word in vocabulary if word not in self.places and word]:
             self._learn(new)
@@ -96,4 +91,13 @@ class WordTokenizer:
         chosen, lengths = places[later], lengths[later]
         ids[rest] = self.ids[np.repeat(self.starts[chosen] - np.cumsum(lengths) + lengths, lengths)
                              + np.arange(lengths.sum())]
+        if len(self.places) > KNOWN_WORDS:
+            self._forget(new)
         return ids, starts
+
+    def _forget(self, words: list[str]) -> None:
+        """Drop the words learnt last; the frequent ones came early and stay."""
+        for word in words:
+            del self.places[word]
+        self.starts = self.starts[:len(self.places) + 1]
+        self.ids = self.ids[:self.starts[-1]]
