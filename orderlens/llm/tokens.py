@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 FILE = "byte_bpe_50k.json"
-KNOWN_WORDS = 300_000  # words remembered between batches, about
+KNOWN_WORDS = 450_000  # words remembered between batches, about
 WORDS_AT_ONCE = 200
 IRREGULAR = r"^\s| [\s\x00-\x1f\x{85}\p{Z}]| $"  # spaces that may belong to the piece before
 
