@@ -16,6 +16,8 @@ from orderlens.llm.packing import pack_documents
 from orderlens.llm.storage import read_table, stored
 from orderlens.llm.toxicity import drop_toxic
 
+NEAR_COPY = 80  # per cent of their shingles that two near copies have in common at least
+
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a classifier learnt from the labels does not call toxic."""
@@ -29,7 +31,7 @@ def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document for each group of near duplicates."""
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(docs, NEAR_COPY)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -27,8 +27,8 @@ from orderlens.llm.shingles import mixed, shingle_sets, signatures
 from orderlens.llm.storage import read_table, slim_copy, stored
 from orderlens.llm.words import in_pieces
 
-SIMILARITY = 85  # per cent
-BANDS, ROWS = 25, 5  # a pair at 85 % shares no band with probability 4e-7
+SIMILARITY = 85  # per cent, unless another one is asked for
+BANDS, ROWS = 25, 5  # a pair at 85 % shares no band with probability 4e-7, one at 80 % with 5e-5
 BATCH = 25  # signature values compared at a time
 MISS = 1e-3  # chance of a sufficient similarity below which a pair is dropped
 NEIGHBOURS = 8
@@ -64,9 +64,13 @@ def least_matches(compared: int, similarity: float, miss: float) -> int:
     return compared
 
 
-def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _needed_matches(similarity: int) -> dict[int, int]:
+    return {n: least_matches(n, similarity / 100, MISS) for n in range(BATCH, BANDS * ROWS + 1, BATCH)}
+
+
+def _compare_neighbours(batches: Iterator[pa.RecordBatch], similarity: int) -> Iterator[pa.RecordBatch]:
     size = BANDS * ROWS
-    needed = {n: least_matches(n, SIMILARITY / 100, MISS) for n in range(BATCH, size + 1, BATCH)}
+    needed = _needed_matches(similarity)
     ids, bands, rows = np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros((0, size), ">u2")
     for batch in batches:
         seen = len(ids)
@@ -91,7 +95,7 @@ def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         ids, bands, rows = ids[-NEIGHBOURS:], bands[-NEIGHBOURS:], rows[-NEIGHBOURS:]
 
 
-def candidate_pairs(sketches: DataFrame) -> DataFrame:
+def candidate_pairs(sketches: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """Distinct pairs (a, b) of doc_id whose signatures leave them likely to be similar."""
     keys = [F.xxhash64(F.lit(b), F.substring("signature", 1 + b * ROWS * BYTES, ROWS * BYTES)) for b in range(BANDS)]
     in_bands = sketches.select("doc_id", F.posexplode(F.array(*keys)).alias("band", "key"))
@@ -102,7 +106,7 @@ def candidate_pairs(sketches: DataFrame) -> DataFrame:
     rows = (sketches.join(places, "doc_id").select("doc_id", "signature", F.explode("bands").alias("band"))
             .select("doc_id", "band", turned.alias("turned")))
     return (rows.repartitionByRange("band", "turned").sortWithinPartitions("band", "turned")
-            .mapInArrow(_compare_neighbours, "a long, b long").distinct())
+            .mapInArrow(lambda batches: _compare_neighbours(batches, similarity), "a long, b long").distinct())
 
 
 def _write_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,31 +116,34 @@ def _write_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
 
 
-def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _overlap(a: np.ndarray, b: np.ndarray, similarity: int) -> bool:
+    """Whether two shingle sets have ``similarity`` per cent of their union in common."""
+    both = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * both >= similarity * (len(a) + len(b) - both)
+
+
+def _verify(batches: Iterator[pa.RecordBatch], similarity: int) -> Iterator[pa.RecordBatch]:
     for batch in in_pieces(batches, PIECE_BYTES):
-        similar = []
-        for a, b in zip(batch.column("of_a").to_pylist(), batch.column("of_b").to_pylist()):
-            a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-            both = len(np.intersect1d(a, b, assume_unique=True))
-            similar.append(100 * both >= SIMILARITY * (len(a) + len(b) - both))
+        similar = [_overlap(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), similarity)
+                   for a, b in zip(batch.column("of_a").to_pylist(), batch.column("of_b").to_pylist())]
         yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
 
-def verified_links(pairs: DataFrame, documents: DataFrame) -> DataFrame:
+def verified_links(pairs: DataFrame, documents: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """The pairs whose complete shingle sets are similar enough."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = stored(documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
                   .mapInArrow(_write_sets, "doc_id long, shingles binary"), "shingle-sets")
     return (pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
-            .mapInArrow(_verify, "a long, b long"))
+            .mapInArrow(lambda batches: _verify(batches, similarity), "a long, b long"))
 
 
-def near_duplicate_groups(documents: DataFrame) -> DataFrame:
+def near_duplicate_groups(documents: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """Each document's group of near duplicates: doc_id, n_shingles, component_id and kept.
 
     Needs doc_id, which identifies a row, and text. Two documents are linked if
-    their sets of lower-case five-word shingles overlap by 85 % of their union;
-    a group is all that can be reached over links, and its smallest doc_id
+    their sets of lower-case five-word shingles overlap by ``similarity`` per cent
+    of their union; a group is all that can be reached over links, and its smallest doc_id
     names it and is kept. Documents without words, NULL texts included, are
     groups of their own.
     """
@@ -144,8 +151,8 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     same_set = ["set_a", "set_b"]
     sets = slim_copy(sketches.where("n_shingles > 0").groupBy(*same_set)
                      .agg(F.min("doc_id").alias("first_id"), F.first("signature").alias("signature")))
-    pairs = slim_copy(candidate_pairs(sets.select(F.col("first_id").alias("doc_id"), "signature")))
-    groups = connected_components(verified_links(pairs, documents))
+    pairs = slim_copy(candidate_pairs(sets.select(F.col("first_id").alias("doc_id"), "signature"), similarity))
+    groups = connected_components(verified_links(pairs, documents, similarity))
     named = (sets.drop("signature").join(groups, F.col("first_id") == F.col("node"), "left")
              .select(*same_set, F.coalesce("component", "first_id").alias("component_id")))
     return (sketches.drop("signature").join(named, same_set, "left")
@@ -158,9 +165,9 @@ def kept(component_id: Column) -> Column:
     return F.col("doc_id").eqNullSafe(component_id)
 
 
-def drop_near_duplicates(documents: DataFrame) -> DataFrame:
+def drop_near_duplicates(documents: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """``documents`` with one document of each group of near duplicates."""
-    dropped = near_duplicate_groups(documents).where("NOT kept").select("doc_id")
+    dropped = near_duplicate_groups(documents, similarity).where("NOT kept").select("doc_id")
     return documents.join(dropped, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in documents.columns])
 
 

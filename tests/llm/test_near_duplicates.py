@@ -1,5 +1,6 @@
 import random
 
+import corpus_pipeline
 from orderlens.llm.near_duplicates import document_groups, drop_near_duplicates, least_matches, near_duplicate_groups
 
 
@@ -55,3 +56,13 @@ def test_odd_rows(odd_rows):
 def test_pruning_keeps_likely_pairs():
     assert least_matches(25, 0.85, 0.001) < 0.85 * 25 - 2
     assert least_matches(125, 0.85, 0.001) > 0.7 * 125
+
+
+def test_corpus_has_no_near_copies_from_80_percent(spark, rows_of):
+    words = [f"w{i}" for i in range(104)]  # 100 shingles; a changed word in the middle replaces 5 of them
+    texts = [" ".join(words), " ".join("x" if i in (20, 60) else word for i, word in enumerate(words))]
+    rows = rows_of(list(enumerate(texts)))
+    near = shingles(texts[0]), shingles(texts[1])
+    assert 0.80 <= len(near[0] & near[1]) / len(near[0] | near[1]) < 0.85
+    assert [row["doc_id"] for row in corpus_pipeline.without_near_copies(spark, rows, "").collect()] == [0]
+    assert drop_near_duplicates(rows).count() == 2
