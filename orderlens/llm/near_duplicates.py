@@ -9,7 +9,9 @@ survives is verified on the complete shingle sets.
 
 Work per band is a sort over all executors, so a group of any number of near
 copies is spread over tasks, and the links found grow with its size, not with
-its square.
+its square. Where more sets agree on a band than are compared as neighbours, and
+the links found leave them in several components, all of them are compared
+across the components, in blocks of a bounded size.
 """
 
 from __future__ import annotations
@@ -32,6 +34,7 @@ BANDS, ROWS = 25, 5  # a pair at 85 % shares no band with probability 4e-7, one
 BATCH = 25  # signature values compared at a time
 MISS = 1e-3  # chance of a sufficient similarity below which a pair is dropped
 NEIGHBOURS = 8
+BLOCK_BYTES = 4 << 20  # of the signatures and shingles that are compared in one block
 BYTES = 2  # of each signature value
 PIECE_BYTES = 4 << 20
 
@@ -95,17 +98,31 @@ def _compare_neighbours(batches: Iterator[pa.RecordBatch], similarity: int) -> I
         ids, bands, rows = ids[-NEIGHBOURS:], bands[-NEIGHBOURS:], rows[-NEIGHBOURS:]
 
 
+def _in_bands(sketches: DataFrame, *columns: str) -> DataFrame:
+    """Each set once per band, with a key that sets share if they agree on the band."""
+    keys = [F.xxhash64(F.lit(b), F.substring("signature", 1 + b * ROWS * BYTES, ROWS * BYTES)) for b in range(BANDS)]
+    return sketches.select("doc_id", *columns, F.posexplode(F.array(*keys)).alias("band", "key"))
+
+
+def _crowded(sets: Column) -> Column:
+    """Whether so many sets agree on a band that comparing neighbours leaves pairs out."""
+    return sets > NEIGHBOURS + 1
+
+
 def candidate_pairs(sketches: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """Distinct pairs (a, b) of doc_id whose signatures leave them likely to be similar."""
-    keys = [F.xxhash64(F.lit(b), F.substring("signature", 1 + b * ROWS * BYTES, ROWS * BYTES)) for b in range(BANDS)]
-    in_bands = sketches.select("doc_id", F.posexplode(F.array(*keys)).alias("band", "key"))
-    shared = in_bands.groupBy("key").agg(F.count("*").alias("sets")).where("sets > 1").select("key")
-    places = in_bands.join(shared, "key").groupBy("doc_id").agg(F.collect_list("band").alias("bands"))
+    in_bands = _in_bands(sketches)
+    shared = (in_bands.groupBy("key").agg(F.count("*").alias("sets")).where("sets > 1")
+              .select("key", _crowded(F.col("sets")).alias("crowded")))
+    places = (in_bands.join(shared, "key").groupBy("doc_id")
+              .agg(F.collect_list(F.struct("band", "crowded")).alias("places")))
     turned = F.substring(F.concat("signature", "signature"), F.col("band") * (ROWS * BYTES) + 1,
                          F.lit(BANDS * ROWS * BYTES))  # the signature from its band onwards, then the rest
-    rows = (sketches.join(places, "doc_id").select("doc_id", "signature", F.explode("bands").alias("band"))
-            .select("doc_id", "band", turned.alias("turned")))
-    return (rows.repartitionByRange("band", "turned").sortWithinPartitions("band", "turned")
+    rows = (sketches.join(places, "doc_id").select("doc_id", "signature", F.inline("places"))
+            .select("doc_id", "band", "crowded", turned.alias("turned")))
+    # Only a crowded band is cut between tasks, so that in all others each set meets each.
+    return (rows.repartitionByRange("band", F.substring("turned", 1, ROWS * BYTES), F.when(F.col("crowded"), F.col("turned")))
+            .sortWithinPartitions("band", "turned").select("doc_id", "band", "turned")
             .mapInArrow(lambda batches: _compare_neighbours(batches, similarity), "a long, b long").distinct())
 
 
@@ -138,6 +155,75 @@ def verified_links(pairs: DataFrame, documents: DataFrame, similarity: int = SIM
             .mapInArrow(lambda batches: _verify(batches, similarity), "a long, b long"))
 
 
+def _blocks(sketches: DataFrame, groups: DataFrame) -> DataFrame:
+    """Sets to compare with each other: doc_id, component, band and the block's key, row and part.
+
+    In a crowded band, the sets outside its largest component are cut into rows
+    and all its sets into parts; each row meets each part in one block.
+    """
+    size = F.col("n_shingles") * 8 + BANDS * ROWS * BYTES
+    in_bands = _in_bands(sketches, size.alias("bytes"))
+    crowded = in_bands.groupBy("key").agg(F.count("*").alias("sets")).where(_crowded(F.col("sets"))).select("key")
+    members = slim_copy(in_bands.join(crowded, "key").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+                        .withColumn("component", F.coalesce("component", "doc_id")))
+    cuts = (members.groupBy("key", "component").agg(F.sum("bytes").alias("bytes"))
+            .groupBy("key").agg(F.count("*").alias("components"), F.max_by("component", "bytes").alias("largest"),
+                                F.ceil((F.sum("bytes") - F.max("bytes")) / BLOCK_BYTES).alias("rows"),
+                                F.ceil(F.sum("bytes") / BLOCK_BYTES).alias("parts"))
+            .where("components > 1"))
+    place = F.xxhash64("doc_id")
+    as_part = F.transform(F.sequence(F.lit(0), F.col("rows") - 1),
+                          lambda row: F.struct(row.alias("row"), F.pmod(place, "parts").alias("part")))
+    as_row = F.transform(F.sequence(F.lit(0), F.col("parts") - 1),
+                         lambda part: F.struct(F.pmod(place, "rows").alias("row"), part.alias("part")))
+    blocks = F.when(F.col("component") == F.col("largest"), as_part).otherwise(F.array_union(as_part, as_row))
+    return members.join(cuts, "key").select("doc_id", "component", "band", "key", F.inline(blocks))
+
+
+def _compare_block(block: pa.Table, similarity: int) -> pa.Table:
+    """Links between the components of a block, as few as connect all that are similar."""
+    needed = _needed_matches(similarity)
+    components = block.column("component").to_numpy()
+    names, of, sizes = np.unique(components, return_inverse=True, return_counts=True)
+    order = np.argsort(of == sizes.argmax(), kind="stable")  # the largest component is last
+    group, band = of[order], block.column("band")[0].as_py()
+    rows = np.frombuffer(b"".join(block.column("signature").to_pylist()), ">u2").astype(np.uint16)
+    rows = rows.reshape(-1, BANDS * ROWS)[order]
+    shingles = block.column("shingles")
+    links = []
+    for a in range(len(order) - sizes.max()):
+        others = a + 1 + np.flatnonzero(group[a + 1:] != group[a])
+        matches = np.zeros(len(others), np.int64)
+        for start in range(0, BANDS * ROWS, BATCH):
+            matches += (rows[others, start:start + BATCH] == rows[a, start:start + BATCH]).sum(axis=1)
+            alive = matches >= needed[start + BATCH]
+            others, matches = others[alive], matches[alive]
+        earlier = (rows[others, :band * ROWS] == rows[a, :band * ROWS]).reshape(len(others), band, ROWS)
+        others = others[~earlier.all(axis=2).any(axis=1)]  # the rest meet in an earlier band
+        own = np.frombuffer(shingles[order[a]].as_py(), np.uint64) if len(others) else None
+        for b in others:
+            if group[a] != group[b] and _overlap(own, np.frombuffer(shingles[order[b]].as_py(), np.uint64), similarity):
+                links.append((components[order[a]], components[order[b]]))
+                group[group == group[b]] = group[a]
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+
+def joined_components(sketches: DataFrame, groups: DataFrame, documents: DataFrame,
+                      similarity: int = SIMILARITY) -> DataFrame:
+    """Components (node) that similar sets connect, with the smallest component they belong to.
+
+    ``groups`` are the components found among neighbours. Every pair of sets
+    that agree on a band and are still apart is compared.
+    """
+    blocks = slim_copy(_blocks(sketches, groups))
+    wanted = blocks.select("doc_id").distinct()
+    sets = (documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
+            .mapInArrow(_write_sets, "doc_id long, shingles binary")
+            .join(sketches.select("doc_id", "signature"), "doc_id"))
+    return connected_components(blocks.join(sets, "doc_id").groupBy("key", "row", "part").applyInArrow(
+        lambda block: _compare_block(block, similarity), "a long, b long"))
+
+
 def near_duplicate_groups(documents: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """Each document's group of near duplicates: doc_id, n_shingles, component_id and kept.
 
@@ -150,11 +236,15 @@ def near_duplicate_groups(documents: DataFrame, similarity: int = SIMILARITY) ->
     sketches = stored(documents.select("doc_id", "text").mapInArrow(_sketch, SKETCH_SCHEMA), "sketches")
     same_set = ["set_a", "set_b"]
     sets = slim_copy(sketches.where("n_shingles > 0").groupBy(*same_set)
-                     .agg(F.min("doc_id").alias("first_id"), F.first("signature").alias("signature")))
-    pairs = slim_copy(candidate_pairs(sets.select(F.col("first_id").alias("doc_id"), "signature"), similarity))
+                     .agg(F.min("doc_id").alias("first_id"), F.first("signature").alias("signature"),
+                          F.first("n_shingles").alias("n_shingles")))
+    distinct = sets.select(F.col("first_id").alias("doc_id"), "signature", "n_shingles")
+    pairs = slim_copy(candidate_pairs(distinct, similarity))
     groups = connected_components(verified_links(pairs, documents, similarity))
-    named = (sets.drop("signature").join(groups, F.col("first_id") == F.col("node"), "left")
-             .select(*same_set, F.coalesce("component", "first_id").alias("component_id")))
+    joined = joined_components(distinct, groups, documents, similarity).toDF("found", "joined")
+    named = (sets.select(*same_set, "first_id").join(groups, F.col("first_id") == F.col("node"), "left")
+             .withColumn("found", F.coalesce("component", "first_id")).join(joined, "found", "left")
+             .select(*same_set, F.coalesce("joined", "found").alias("component_id")))
     return (sketches.drop("signature").join(named, same_set, "left")
             .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("component_id"))
                         .otherwise(F.col("doc_id")))

@@ -10,11 +10,13 @@ def shingles(text):
 
 
 def groups_by_comparing_all(texts):
-    sets = {doc_id: shingles(text) for doc_id, text in texts.items()}
+    numbers = {}
+    sets = {doc_id: {numbers.setdefault(shingle, len(numbers)) for shingle in shingles(text)}
+            for doc_id, text in texts.items()}
     group = {doc_id: doc_id for doc_id in texts}
     for a in sorted(sets):
         for b in sorted(sets):
-            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]) and group[a] != group[b]:
+            if a < b and sets[a] and group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
                 old, new = max(group[a], group[b]), min(group[a], group[b])
                 group = {doc_id: new if of == old else of for doc_id, of in group.items()}
     return group, {doc_id: len(found) for doc_id, found in sets.items()}
@@ -40,6 +42,21 @@ def test_same_groups_as_comparing_all(rows_of):
     assert compared(near_duplicate_groups(rows_of(list(texts.items())))) == groups_by_comparing_all(texts)
 
 
+def many_variants():
+    rng = random.Random(5)  # texts made up for this test
+    words, texts = [f"w{i}" for i in range(140)], []
+    for family in range(600):
+        places = rng.sample(range(4, 136, 5), 4)  # a word in five, so that each change replaces five shingles
+        for changed in (places[:2], places):
+            texts.append(" ".join(f"x{i}-{family}" if i in changed else word for i, word in enumerate(words)))
+    return dict(enumerate(texts))
+
+
+def test_similar_texts_meet_among_many_variants(rows_of):
+    texts = many_variants()
+    assert compared(near_duplicate_groups(rows_of(list(texts.items())))) == groups_by_comparing_all(texts)
+
+
 def test_whole_table(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     texts = {row["doc_id"]: row["text"] for row in spark.read.parquet(f"{folder}/documents.parquet").collect()}
