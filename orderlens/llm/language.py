@@ -23,13 +23,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from orderlens.llm.shingles import STEP, mixed
-from orderlens.llm.storage import read_table, slim_copy
+from orderlens.llm.storage import read_table, stored
 from orderlens.llm.words import in_pieces, split_words
 
 ORDER = 4
 DISCOUNT = 0.75
 MAX_GRAMS = 500_000  # of all languages together, the most frequent ones
-CALIBRATION_TEXTS = 20_000
 ACCEPTED_SHARE = 0.995  # of a language's texts
 EVIDENCE = 20  # characters whose likelihood gives the score
 UNDETERMINED = "und"
@@ -187,15 +186,13 @@ def identify_languages(documents: DataFrame, models: dict[str, LetterModel]) ->
         StructField("cross_entropy", DoubleType())]))
 
 
-def entropy_limits(documents: DataFrame, models: dict[str, LetterModel]) -> DataFrame:
+def entropy_limits(identified: DataFrame) -> DataFrame:
     """Per language, the cross-entropy that nearly all of its texts stay below.
 
-    Taken from about 20,000 of the rows (doc_id, text), picked by a hash.
+    Taken from all rows of (lang_pred, cross_entropy).
     """
-    share = min(1.0, CALIBRATION_TEXTS / max(1, documents.count()))
-    some = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < F.lit(int(share * (1 << 20))))
-    return slim_copy(identify_languages(some.select("doc_id", "text"), models).groupBy(F.col("lang_pred").alias("of"))
-                     .agg(F.percentile_approx("cross_entropy", F.lit(ACCEPTED_SHARE)).alias("limit")))
+    return (identified.groupBy(F.col("lang_pred").alias("of"))
+            .agg(F.percentile_approx("cross_entropy", F.lit(ACCEPTED_SHARE)).alias("limit")))
 
 
 def held_out(doc_id: Column) -> Column:
@@ -211,9 +208,11 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     nearly all others of that language).
     """
     documents = read_table(spark, folder, "documents")
-    known = documents.where(~held_out(F.col("doc_id")) & F.col("lang").isNotNull())
-    models = learn_languages(known)
-    found = identify_languages(documents.select("doc_id", "text"), models)
-    return (found.join(F.broadcast(entropy_limits(known, models)), F.col("lang_pred") == F.col("of"), "left")
-            .select("document.doc_id", held_out(F.col("document.doc_id")).alias("held_out"), "lang_pred", "score",
+    learnable = ~held_out(F.col("doc_id")) & F.col("lang").isNotNull()
+    models = learn_languages(documents.where(learnable))
+    found = stored(identify_languages(documents.select("doc_id", "text", learnable.alias("learnable")), models)
+                   .select("document.*", "lang_pred", "score", "cross_entropy"), "languages")
+    limits = entropy_limits(found.where("learnable"))
+    return (found.join(F.broadcast(limits), F.col("lang_pred") == F.col("of"), "left")
+            .select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score",
                     F.coalesce(F.col("cross_entropy") <= F.col("limit"), F.lit(False)).alias("accepted")))

@@ -23,6 +23,15 @@ def test_odd_rows(spark, odd_rows):
     assert {row["lang_pred"] for row in nothing.collect()} == {"und"}
 
 
+def test_rare_language_is_accepted_in_a_large_table(spark, scratch):
+    rare = "(2, 3, 8)"  # texts made up for this test; three of 100,000 are in another language
+    spark.range(100_000).selectExpr(
+        "id AS doc_id", f"IF(id IN {rare}, 'der hund schläft', 'a cat sits here') AS text",
+        f"IF(id IN {rare}, 'de', 'en') AS lang").write.parquet(f"{scratch}/documents.parquet")
+    rows = document_languages(spark, scratch).where("lang_pred = 'de'").collect()
+    assert {row["doc_id"] for row in rows} == {2, 3, 8} and all(row["accepted"] for row in rows)
+
+
 def test_chances_of_all_next_characters_add_up():
     texts = "   abra cadabra bar "
     grams = pd.Series([texts[i:i + 4] for i in range(len(texts) - 3)]).value_counts()
