@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -21,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from orderlens.llm.html_text import text_blocks
 
+CHUNK = re.compile(rb"([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 HTML_TYPES = ("text/html", "application/xhtml+xml")
 RECORD = {
     "record_id": "string", "warc_type": "string", "refers_to": "string", "target_uri": "string",
@@ -53,6 +56,54 @@ def read_response(block: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
     return status, list(headers.items()), payload
 
 
+def joined_chunks(payload: bytes) -> bytes:
+    """The content of a chunked payload, as far as it was kept; any other payload as it is."""
+    pieces, at = [], 0
+    while at < len(payload):
+        size = CHUNK.match(payload, at)
+        if not size:
+            return payload
+        length = int(size[1], 16)
+        if not length:
+            break
+        pieces.append(payload[size.end():size.end() + length])
+        at = size.end() + length + 2
+    return b"".join(pieces)
+
+
+def inflated(payload: bytes) -> bytes:
+    """The content of a gzip or deflate payload, as far as it was kept; any other payload as it is."""
+    for window in (zlib.MAX_WBITS | 32, -zlib.MAX_WBITS):  # with a gzip or zlib header, or without one
+        pieces, rest = [], payload
+        try:
+            while rest:
+                stream = zlib.decompressobj(window)
+                piece = stream.decompress(rest) + stream.flush()
+                if not stream.eof and (window < 0 or not piece):
+                    break  # too little to tell from content that is not compressed
+                pieces.append(piece)
+                rest = stream.unused_data
+        except zlib.error:
+            pass  # not compressed, or followed by something else
+        if pieces:
+            return b"".join(pieces)
+    return payload
+
+
+def decoded(payload: bytes, headers: dict[str, str]) -> bytes:
+    """The payload without its chunks and its gzip or deflate compression.
+
+    Archives often keep these headers with content that is already decoded, which stays as it is.
+    """
+    for name in ("transfer-encoding", "content-encoding"):
+        for coding in reversed(headers.get(name, "").lower().split(",")):
+            if coding.strip() == "chunked":
+                payload = joined_chunks(payload)
+            elif coding.strip() in ("gzip", "x-gzip", "deflate"):
+                payload = inflated(payload)
+    return payload
+
+
 def visible_text(payload: bytes, content_type: str) -> str | None:
     """All text of an HTML page, one block per line, or a plain text as it is; None for other content."""
     kind, *parameters = (part.strip() for part in content_type.split(";"))
@@ -91,7 +142,7 @@ def derived_records(headers: dict[str, str], block: bytes) -> Iterator[dict]:
              **{f"http-{name}": value for name, value in http}}
     fields = "".join(f"{name}: {value}\r\n" for name, value in facts.items())
     yield derived_record("metadata", "application/warc-fields", fields.encode(), source, http)
-    text = visible_text(payload, content_type)
+    text = visible_text(decoded(payload, dict(http)), content_type)
     if text is not None:
         yield derived_record("conversion", "text/plain; charset=utf-8", text.encode(), source, http)
 

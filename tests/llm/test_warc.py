@@ -1,4 +1,7 @@
-from orderlens.llm.warc import derive_archive, digest, read_response
+import gzip
+import zlib
+
+from orderlens.llm.warc import derive_archive, derived_records, digest, read_response
 
 HEADERS = {"WARC-Record-ID": "<urn:uuid:1>", "WARC-Target-URI": "http://a.example/", "WARC-Date": "2024-01-01T00:00:00Z",
            "WARC-Payload-Digest": "sha1:X"}
@@ -25,3 +28,21 @@ def test_linked_records(spark):
 
 def test_block_that_is_no_response():
     assert read_response(b"plain\r\n\r\nbytes") == ("", [], b"plain\r\n\r\nbytes")
+
+
+def test_encoded_payloads():
+    def text(encoding, payload):
+        head = f"HTTP/1.1 200 OK\r\nContent-Type: text/plain\r\n{encoding}\r\n\r\n"
+        return list(derived_records({}, head.encode() + payload))[1]["block"]
+
+    chunks = b"4;x=1\r\nsome\r\n5\r\n text\r\n0\r\n\r\n"
+    packed = gzip.compress(b"some text")
+    assert text("Transfer-Encoding: chunked", chunks) == b"some text"
+    assert text("Content-Encoding: gzip", packed) == b"some text"
+    assert text("Content-Encoding: deflate", zlib.compress(b"some text")) == b"some text"
+    assert text("Content-Encoding: deflate", zlib.compress(b"some text", wbits=-15)) == b"some text"
+    both = b"%x\r\n%s\r\n0\r\n\r\n" % (len(packed), packed)
+    assert text("Transfer-Encoding: chunked\r\nContent-Encoding: gzip", both) == b"some text"
+    assert text("Content-Encoding: gzip", gzip.compress(b"some text " * 99)[:-9]).startswith(b"some text")
+    for encoding in ("Transfer-Encoding: chunked", "Content-Encoding: gzip"):
+        assert [text(encoding, plain) for plain in (b"", b"a", b"<p>some text")] == [b"", b"a", b"<p>some text"]
