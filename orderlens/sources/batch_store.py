@@ -56,6 +56,10 @@ class BatchStore:
         commits = self._commits()
         return commits[-1][0] if commits else -1
 
+    def batches_applied(self) -> int:
+        """How many batches are committed; grows with every commit, whatever the batches' numbers."""
+        return len(self._commits())
+
     def is_committed(self, batch: int) -> bool:
         return any(b == batch for b, _ in self._commits())
 

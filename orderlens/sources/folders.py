@@ -15,7 +15,7 @@ from __future__ import annotations
 import hashlib
 import posixpath
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,11 +43,15 @@ def input_state(spark: SparkSession, folder: str, tables: Iterable[str]) -> str:
     return seen.hexdigest()[:16]
 
 
-def publish(tables: Mapping[str, DataFrame], folder: str) -> bool:
+def publish(tables: Mapping[str, DataFrame], folder: str,
+            write: Callable[[DataFrame, str], None] = lambda rows, path: rows.write.parquet(path),
+            check: Callable[[str], None] = lambda staged: None) -> bool:
     """Write ``tables`` as sub-folders of ``folder``, all at once, unless it exists.
 
-    Returns True when it wrote. Only this function creates ``folder``, so an
-    existing one is complete.
+    ``write`` stores one table; ``check`` gets the folder that holds all of them
+    before anyone else can see it, and publishes nothing if it raises. Returns
+    True when it wrote. Only this function creates ``folder``, so an existing
+    one is complete.
     """
     spark = next(iter(tables.values())).sparkSession
     if exists(spark, folder):
@@ -56,7 +60,8 @@ def publish(tables: Mapping[str, DataFrame], folder: str) -> bool:
     fs, source = _fs(spark, staging)
     try:
         for name, rows in tables.items():
-            rows.write.parquet(posixpath.join(staging, name))
+            write(rows, posixpath.join(staging, name))
+        check(staging)
         _, target = _fs(spark, folder)
         if not fs.rename(source, target):
             raise OSError(f"could not publish {staging} as {folder}")

@@ -1,6 +1,6 @@
 """Every query of the library with the DuckDB statement that states its result."""
 
-from orderlens.jobs import ingest
+from orderlens.jobs import ingest, order_documents, sales_mart
 from orderlens.plans import approx, nested, patterns, quality, reports, sales, shipping, staff, stock
 
 # (query name, module, function name); the statement is <FUNCTION>_SQL in the module.
@@ -40,6 +40,8 @@ _ENTRIES = [
         "order_version_changes"]],
     ("approx_top_products", approx, "approx_top_products"),
     ("ingest_order_batch", ingest, "ingest_order_batch"),
+    ("sales_mart_build", sales_mart, "sales_mart_build"),
+    ("order_documents_export", order_documents, "order_documents_export"),
 ]
 
 QUERIES = {name: (getattr(module, fn), getattr(module, f"{fn.upper()}_SQL"))
