@@ -11,12 +11,13 @@ commit that wrote it. So every batch writes only the orders it changes.
 from __future__ import annotations
 
 import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType, TimestampType
 
-from orderlens.sources.batch_store import BatchStore
+from orderlens.sources.batch_store import BatchStore, Commit
 from orderlens.sources.schemas import ORDER_HEADERS
 from orderlens.sources.tables import conform
 
@@ -58,13 +59,21 @@ class OrderHistory:
         changed = known.join(fresh.select("orderID").distinct(), "orderID", "left_semi").unionByName(fresh)
         attempt.write("history", with_periods(changed).withColumn("written_by", F.lit(self.store.batches_applied()).cast("long")))
         attempt.commit()
+        while parts := self.store.due_for_merge():
+            merge = self.store.begin_merge(parts)
+            merge.write("history", self._latest(parts))
+            merge.commit()
         return True
 
+    def _latest(self, commits: Sequence[Commit] | None = None) -> DataFrame:
+        """The histories written last of all orders in the given commits."""
+        rows = self.store.read("history", StructType([*HISTORY.fields, WRITTEN_BY]), commits)
+        latest = F.max("written_by").over(Window.partitionBy("orderID"))
+        return rows.withColumn("latest", latest).where("written_by = latest").drop("latest")
+
     def history(self) -> DataFrame:
         """Every version of every order with its period."""
-        rows = self.store.read("history", StructType([*HISTORY.fields, WRITTEN_BY]))
-        latest = F.max("written_by").over(Window.partitionBy("orderID"))
-        return rows.withColumn("latest", latest).where("written_by = latest").select(HISTORY.fieldNames())
+        return self._latest().drop("written_by")
 
     def as_of(self, moment: datetime.datetime) -> DataFrame:
         """The orders as they stood at ``moment``: one row for each order that existed then."""

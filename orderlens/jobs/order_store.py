@@ -26,7 +26,8 @@ the same batch twice, or replaying it after a crash, changes nothing.
 Tables keyed by order carry an ``order_block`` column (``orderID`` divided by
 ``block_size``) and every file is sorted by it. A batch reads only the blocks
 its incoming rows fall in; the filter is pushed into the Parquet scan, whose
-row-group statistics skip the rest of the history. In a stream where new
+row-group statistics skip the rest of the history. Batches are merged as they
+become many, with files that hold a range of orders each. In a stream where new
 orders carry new IDs and re-versions concern recent orders, the state read per
 batch is bounded by the recent blocks, not by the whole state. Writes are
 proportional to the batch.
@@ -36,7 +37,7 @@ from __future__ import annotations
 
 import functools
 import operator
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,7 +46,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from orderlens.functions.measures import GROSS_SUM, NET_SUM, gross, net
 from orderlens.operators.versions import latest_per_key
-from orderlens.sources.batch_store import BatchStore
+from orderlens.sources.batch_store import Attempt, BatchStore, Commit
 from orderlens.sources.schemas import ORDER_DETAILS, ORDER_HEADERS
 from orderlens.sources.tables import conform
 
@@ -53,6 +54,7 @@ LINE_KEY = ["orderID", "productID"]
 BLOCK = "order_block"
 # Order IDs per block of the order-keyed state tables.
 DEFAULT_BLOCK_SIZE = 1 << 16
+NO_BLOCK = -1 << 62  # of rows without an order ID
 
 ALERTS = StructType.fromJson({"type": "struct", "fields": [
     {"name": "orderID", "type": "long", "nullable": True, "metadata": {}},
@@ -102,6 +104,15 @@ def _daily_product(orders: DataFrame, lines: DataFrame) -> DataFrame:
                  F.count("net").alias("sales_known")))
 
 
+@dataclass(frozen=True)
+class Blocks:
+    """Distinct order blocks and the range they lie in."""
+
+    frame: DataFrame
+    lowest: int | None
+    highest: int | None
+
+
 @dataclass(frozen=True)
 class Rollup:
     """An additive summary of current orders and their distinct lines.
@@ -161,25 +172,26 @@ class OrderStore:
     def _block(self) -> Column:
         return F.floor(F.col("orderID") / F.lit(self.block_size)).cast("long")
 
-    def _blocks_of(self, *frames: DataFrame) -> list:
-        """Order blocks of the given rows; a short list of numbers, one per block."""
+    def _blocks_of(self, *frames: DataFrame) -> Blocks:
+        """The order blocks of the given rows, which stay in Spark, and the lowest and highest one."""
         ids = functools.reduce(DataFrame.unionByName, [f.select("orderID") for f in frames])
-        return [row[0] for row in ids.select(self._block().alias(BLOCK)).distinct().collect()]
+        blocks = ids.select(F.coalesce(self._block(), F.lit(NO_BLOCK)).alias(BLOCK)).distinct()
+        return Blocks(blocks, *blocks.agg(F.min(BLOCK), F.max(BLOCK)).first())
 
-    def _read(self, table: str, schema: StructType, blocks: list | None = None) -> DataFrame:
-        """An order-keyed table, only the given blocks when ``blocks`` is set."""
-        df = self.store.read(table, StructType([*schema.fields, StructField(BLOCK, LongType())]))
+    def _read(self, table: str, schema: StructType, blocks: Blocks | None = None,
+              commits: Sequence[Commit] | None = None) -> DataFrame:
+        """An order-keyed table, only the given blocks when ``blocks`` is set.
+
+        The range of blocks is pushed into the scan, a semi join picks the blocks within it.
+        """
+        df = self.store.read(table, StructType([*schema.fields, StructField(BLOCK, LongType())]), commits)
         if blocks is not None:
-            known = [b for b in blocks if b is not None]
-            cond = F.col(BLOCK).isin(known) if known else F.lit(False)
-            if len(known) < len(blocks):
-                cond = cond | F.col(BLOCK).isNull()
-            df = df.where(cond)
+            df = df.where(F.col(BLOCK).between(blocks.lowest, blocks.highest)).join(blocks.frame, BLOCK, "left_semi")
         return df.drop(BLOCK)
 
     def _write(self, attempt, table: str, df: DataFrame) -> DataFrame:
         """Write an order-keyed table sorted by block in each file; return the rows written."""
-        blocked = df.withColumn(BLOCK, self._block()).sortWithinPartitions(BLOCK)
+        blocked = df.withColumn(BLOCK, F.coalesce(self._block(), F.lit(NO_BLOCK))).sortWithinPartitions(BLOCK)
         return attempt.write(table, blocked).drop(BLOCK)
 
     def apply(self, batch: int, headers: DataFrame | None, lines: DataFrame | None) -> bool:
@@ -224,8 +236,34 @@ class OrderStore:
         if self.quarantine:
             self._route_lines(attempt, blocks, known, changed, fresh)
         attempt.commit()
+        while parts := self.store.due_for_merge():
+            self._merge(parts)
         return True
 
+    def _merge(self, parts: Sequence[Commit]) -> None:
+        """Write what several commits hold as one: the latest orders, summed changes, and lines still waiting."""
+        attempt = self.store.begin_merge(parts)
+
+        def stored(table: str, schema: StructType) -> DataFrame:
+            return self._read(table, schema, commits=parts)
+
+        self._write_ordered(attempt, "orders", _latest(stored("orders", ORDER_HEADERS)))
+        self._write_ordered(attempt, "lines", stored("lines", ORDER_DETAILS))
+        for rollup in self.rollups:
+            attempt.write(rollup.name, self._summed(rollup, self.store.read(rollup.name, self._schema(rollup), parts)))
+        if self.alerts:
+            self._write_ordered(attempt, "alerts", stored("alerts", ALERTS))
+        if self.quarantine:
+            held, released = stored("quarantine", ORDER_DETAILS), stored("released", ORDER_DETAILS)
+            self._write_ordered(attempt, "quarantine", held.join(released.select(*LINE_KEY), LINE_KEY, "left_anti"))
+            self._write_ordered(attempt, "released", released.join(held.select(*LINE_KEY), LINE_KEY, "left_anti"))
+            self._write_ordered(attempt, "curated", stored("curated", ORDER_DETAILS))
+        attempt.commit()
+
+    def _write_ordered(self, attempt: Attempt, table: str, df: DataFrame) -> None:
+        """Write an order-keyed table so that each file holds a range of orders of its own."""
+        self._write(attempt, table, df.repartitionByRange("orderID"))
+
     def _delta(self, rollup: Rollup, old_orders: DataFrame, old_lines: DataFrame,
                new_orders: DataFrame, new_lines: DataFrame) -> DataFrame:
         keys = list(rollup.keys)
@@ -238,7 +276,7 @@ class OrderStore:
                   .agg(*[F.sum(m).cast(after.schema[m].dataType).alias(m) for m in measures]))
         return summed.where(functools.reduce(operator.or_, [F.col(m) != 0 for m in measures]))
 
-    def _route_lines(self, attempt, blocks: list, known: DataFrame,
+    def _route_lines(self, attempt, blocks: Blocks, known: DataFrame,
                      changed: DataFrame, fresh: DataFrame) -> None:
         headers = known.select("orderID").unionByName(changed.select("orderID"))
         held = fresh.join(headers, "orderID", "left_anti")
@@ -264,11 +302,12 @@ class OrderStore:
     def rollup(self, name: str) -> DataFrame:
         """A rollup's groups with their measures summed over all committed changes."""
         rollup = ROLLUPS[name]
+        return self._summed(rollup, self.store.read(name, self._schema(rollup)))
+
+    def _summed(self, rollup: Rollup, changes: DataFrame) -> DataFrame:
         schema = self._schema(rollup)
-        keys = list(rollup.keys)
-        measures = [f.name for f in schema.fields if f.name not in keys]
-        return (self.store.read(name, schema).groupBy(*keys)
-                .agg(*[F.sum(m).cast(schema[m].dataType).alias(m) for m in measures]))
+        measures = [f.name for f in schema.fields if f.name not in rollup.keys]
+        return changes.groupBy(*rollup.keys).agg(*[F.sum(m).cast(schema[m].dataType).alias(m) for m in measures])
 
     def late_alerts(self) -> DataFrame:
         """Alerted orders still late in their current version, values from that version."""

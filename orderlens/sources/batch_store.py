@@ -11,17 +11,42 @@ restarts.
 
 Writes cost the size of the batch, never the size of the table. The only
 values brought to the driver are the commit rows, one per batch.
+
+So that readers need not open the files of every batch, batches are merged: as
+soon as ``FOLDERS`` of them have come together, their owner writes their rows as
+one folder of the next level, and so on. Readers thus meet fewer than ``FOLDERS``
+folders a level, and a row is written once a level. The merge is an attempt like
+any other: it replaces its parts once committed, and leaves them alone if it is
+stopped before. The replaced folders stay until someone deletes them.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+FOLDERS = 8
 _COMMITS = "_commits"
+_COMMIT = "batch BIGINT, attempt STRING, level INT, replaces ARRAY<STRING>"
+
+
+@dataclass(frozen=True)
+class Commit:
+    """A batch, or a merge of the attempts that it ``replaces``, which has no batch number."""
+
+    batch: int | None
+    attempt: str
+    level: int = 0
+    replaces: tuple[str, ...] = ()
+
+    @property
+    def folder(self) -> str:
+        return f"{'merged' if self.batch is None else self.batch}-{self.attempt}"
 
 
 class BatchStore:
@@ -30,10 +55,10 @@ class BatchStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._known: list[tuple[int, str]] | None = None
+        self._known: list[Commit] | None = None
 
-    def _commits(self) -> list[tuple[int, str]]:
-        """Committed (batch, attempt) pairs, read once and then kept up to date.
+    def _commits(self) -> list[Commit]:
+        """All commits, read once and then kept up to date.
 
         A store has one writer at a time; the list is read from storage when
         the store is opened and extended by its own commits.
@@ -42,48 +67,68 @@ class BatchStore:
             self._known = self._read_commits()
         return self._known
 
-    def _read_commits(self) -> list[tuple[int, str]]:
+    def _read_commits(self) -> list[Commit]:
         try:
-            rows = self.spark.read.parquet(f"{self.root}/{_COMMITS}").collect()
+            rows = self.spark.read.schema(_COMMIT).parquet(f"{self.root}/{_COMMITS}").collect()
         except AnalysisException as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            if "PATH_NOT_FOUND" in str(exc):
                 return []
             raise
-        return sorted((int(r["batch"]), r["attempt"]) for r in rows)
+        return [Commit(r["batch"], r["attempt"], r["level"] or 0, tuple(r["replaces"] or ())) for r in rows]
+
+    def live(self) -> list[Commit]:
+        """The commits whose folders make up the tables, without those replaced by a merge."""
+        replaced = self.replaced()
+        return [c for c in self._commits() if c.attempt not in replaced]
+
+    def replaced(self) -> set[str]:
+        """Attempts that no reader needs any more; folders that end in their names may be deleted."""
+        return {attempt for c in self._commits() for attempt in c.replaces}
 
     def last_batch(self) -> int:
         """Highest committed batch number, -1 when none is committed."""
-        commits = self._commits()
-        return commits[-1][0] if commits else -1
+        return max((c.batch for c in self._commits() if c.batch is not None), default=-1)
 
     def batches_applied(self) -> int:
-        """How many batches are committed; grows with every commit, whatever the batches' numbers."""
-        return len(self._commits())
+        """How many batches are committed; grows with every one, whatever the batches' numbers."""
+        return sum(c.batch is not None for c in self._commits())
 
     def is_committed(self, batch: int) -> bool:
-        return any(b == batch for b, _ in self._commits())
+        return any(c.batch == batch for c in self._commits())
 
-    def read(self, table: str, schema: StructType) -> DataFrame:
-        """The union of the table's committed batches."""
-        paths = [f"{self.root}/{table}/{b}-{a}" for b, a in self._commits()]
+    def read(self, table: str, schema: StructType, commits: Sequence[Commit] | None = None) -> DataFrame:
+        """The union of the table's rows in all live commits, or in the given ones."""
+        paths = [f"{self.root}/{table}/{c.folder}" for c in (self.live() if commits is None else commits)]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def due_for_merge(self) -> list[Commit]:
+        """Commits of one level that have become too many, or none."""
+        live = self.live()
+        for level in sorted({c.level for c in live}):
+            same = [c for c in live if c.level == level]
+            if len(same) >= FOLDERS:
+                return same
+        return []
+
+    def begin_merge(self, parts: Sequence[Commit]) -> "Attempt":
+        """An attempt to replace ``parts``; it must write every table that they have."""
+        return Attempt(self, None, parts[0].level + 1, tuple(c.attempt for c in parts))
+
     def begin(self, batch: int) -> "Attempt":
         return Attempt(self, batch)
 
 
 class Attempt:
-    """One try at writing batch ``batch``; invisible until ``commit``."""
+    """One try at writing a batch, or a merge of several; invisible until ``commit``."""
 
-    def __init__(self, store: BatchStore, batch: int):
+    def __init__(self, store: BatchStore, batch: int | None, level: int = 0, replaces: tuple[str, ...] = ()):
         self.store = store
-        self.batch = batch
-        self.attempt = uuid.uuid4().hex
+        self.entry = Commit(batch, uuid.uuid4().hex, level, replaces)
 
     def path(self, table: str) -> str:
-        return f"{self.store.root}/{table}/{self.batch}-{self.attempt}"
+        return f"{self.store.root}/{table}/{self.entry.folder}"
 
     def write(self, table: str, df: DataFrame) -> DataFrame:
         """Write the batch's rows of ``table`` and return them read back from storage.
@@ -96,7 +141,8 @@ class Attempt:
         return self.store.spark.read.schema(df.schema).parquet(path)
 
     def commit(self) -> None:
-        commit = self.store.spark.createDataFrame([(self.batch, self.attempt)],
-                                                  "batch BIGINT, attempt STRING")
-        commit.coalesce(1).write.mode("append").parquet(f"{self.store.root}/{_COMMITS}")
-        self.store._commits().append((self.batch, self.attempt))
+        entry = self.entry
+        row = (entry.batch, entry.attempt, entry.level, list(entry.replaces))
+        (self.store.spark.createDataFrame([row], _COMMIT).coalesce(1)
+         .write.mode("append").parquet(f"{self.store.root}/{_COMMITS}"))
+        self.store._commits().append(entry)

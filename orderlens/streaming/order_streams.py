@@ -17,7 +17,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from orderlens.jobs.missing_lines import MissingLines
 from orderlens.jobs.order_store import OrderStore
 from orderlens.sources.schemas import ORDER_DETAILS, ORDER_HEADERS
 
@@ -29,10 +31,9 @@ def _read(spark: SparkSession, folder: str, schema, files_per_batch: int) -> Dat
 
 
 def arrivals(spark: SparkSession, headers_dir: str | None, lines_dir: str | None,
-             files_per_batch: int = 1) -> DataFrame:
+             files_per_batch: int = 1, line_type: StructType = ORDER_DETAILS) -> DataFrame:
     """One stream of ``header`` and ``line`` structs; exactly one is set per row."""
     header_type = ORDER_HEADERS
-    line_type = ORDER_DETAILS
     parts = []
     if headers_dir:
         h = _read(spark, headers_dir, header_type, files_per_batch)
@@ -50,10 +51,11 @@ def arrivals(spark: SparkSession, headers_dir: str | None, lines_dir: str | None
     return stream
 
 
-def start_order_stream(store: OrderStore, checkpoint: str, headers_dir: str | None = None,
+def start_order_stream(store: OrderStore | MissingLines, checkpoint: str, headers_dir: str | None = None,
                        lines_dir: str | None = None, files_per_batch: int = 1,
-                       available_now: bool = True, name: str | None = None) -> StreamingQuery:
-    """Start folding arriving files into ``store``.
+                       available_now: bool = True, name: str | None = None,
+                       line_type: StructType = ORDER_DETAILS) -> StreamingQuery:
+    """Start folding arriving files into ``store``. Lines are read with the columns of ``line_type``.
 
     With ``available_now`` the query processes every file present at start,
     ``files_per_batch`` per source and micro-batch, and then stops; otherwise
@@ -69,7 +71,7 @@ def start_order_stream(store: OrderStore, checkpoint: str, headers_dir: str | No
         finally:
             batch.unpersist()
 
-    writer = (arrivals(store.spark, headers_dir, lines_dir, files_per_batch)
+    writer = (arrivals(store.spark, headers_dir, lines_dir, files_per_batch, line_type)
               .writeStream.foreachBatch(fold)
               .option("checkpointLocation", checkpoint))
     if name:

@@ -1,7 +1,7 @@
 """Every query of the library with the DuckDB statement that states its result."""
 
 from orderlens.jobs import ingest, order_documents, sales_mart
-from orderlens.plans import approx, nested, patterns, quality, reports, sales, shipping, staff, stock
+from orderlens.plans import approx, nested, patterns, quality, reports, sales, shipping, staff, stock, timelines
 
 # (query name, module, function name); the statement is <FUNCTION>_SQL in the module.
 _ENTRIES = [
@@ -38,6 +38,7 @@ _ENTRIES = [
         "customers_without_orders", "orders_without_lines", "clean_order_lines",
         "quarantine_invalid_lines", "reference_integrity_report", "table_key_profile",
         "order_version_changes"]],
+    *[(name, timelines, name) for name in ["price_in_effect", "stock_allocation", "customer_buying_periods"]],
     ("approx_top_products", approx, "approx_top_products"),
     ("ingest_order_batch", ingest, "ingest_order_batch"),
     ("sales_mart_build", sales_mart, "sales_mart_build"),

@@ -12,11 +12,14 @@ import io
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
 from golden import ROWS, T0, T1, frame, golden_tables
 from orderlens.jobs import order_results
+from orderlens.jobs.missing_lines import ARRIVED, WRITTEN, MissingLines
 from orderlens.jobs.order_store import ALERTS, OrderStore
-from orderlens.plans import reports, sales
+from orderlens.plans import facts, reports, sales
+from orderlens.sources import batch_store
 from orderlens.sources.schemas import ORDER_HEADERS
 from orderlens.sources.tables import conform
 from orderlens.streaming.order_streams import start_order_stream
@@ -161,8 +164,49 @@ def test_stream_with_restart(spark, golden, tmp_path):
     _same(order_results.customer_sales(store, golden), reports.customer_sales(golden))
 
 
-def test_state_reads_push_the_block_filter_into_the_scan(stored):
+def test_state_reads_push_the_block_range_into_the_scan(spark, stored):
+    blocks = stored._blocks_of(frame(spark, "order_headers"))
+    assert (blocks.lowest, blocks.highest) == (0, 0)
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
-        stored._read("orders", ORDER_HEADERS, blocks=[0, 1]).explain()
-    assert "PushedFilters: [In(order_block, [0,1])]" in out.getvalue()
+        stored._read("orders", ORDER_HEADERS, blocks).explain()
+    assert "GreaterThanOrEqual(order_block,0), LessThanOrEqual(order_block,0)" in out.getvalue()
+
+
+def test_merged_batches_give_the_same_results(spark, golden, scratch, monkeypatch):
+    monkeypatch.setattr(batch_store, "FOLDERS", 2)
+    store = _apply(spark, scratch, BATCHES)
+    assert [c.level for c in store.store.live()] == [1, 0]
+    _same(store.current_orders(), facts.current_orders(golden))
+    _same(order_results.customer_sales(store, golden), reports.customer_sales(golden))
+    assert [row["orderID"] for row in store.quarantined_lines().collect()] == [99]
+    unmerged = _apply(spark, f"{scratch}/unmerged", BATCHES[:1])
+    assert store.store.replaced().isdisjoint(c.attempt for c in unmerged.store.live())
+
+
+def test_many_batches_leave_few_folders(spark, scratch, monkeypatch):
+    monkeypatch.setattr(batch_store, "FOLDERS", 3)
+    store = MissingLines(spark, scratch)
+    for number in range(28):
+        headers = frame(spark, "order_headers", [(number % 9, "A", 1, None, None, dt.datetime(2024, 1, 1 + number))])
+        assert store.apply(number, headers, None)
+    reopened = MissingLines(spark, scratch)
+    assert sorted(c.level for c in reopened.store.live()) == [0, 3] and len(reopened.store.replaced()) == 27 + 9 + 3
+    assert not reopened.apply(5, None, None) and reopened.store.batches_applied() == 28
+    stopped = reopened.store.begin_merge(reopened.store.live())
+    stopped.write("written", reopened.store.read("written", WRITTEN).limit(0))  # never committed
+    found = {(row["orderID"], row["written_at"].day) for row in MissingLines(spark, scratch).alerts().collect()}
+    assert found == {(order, 1 + order) for order in range(9)}
+
+
+def test_late_rows_withdraw_alerts(spark, scratch):
+    store = MissingLines(spark, scratch)
+    order = [(1, "A", 1, None, None, dt.datetime(2024, 1, 10)), (2, "B", 1, None, None, dt.datetime(2024, 1, 30))]
+    arrived = spark.createDataFrame([(1, dt.datetime(2024, 1, 18))], ARRIVED)
+    store.apply(0, frame(spark, "order_headers", order), arrived)
+    assert [row["orderID"] for row in store.alerts().collect()] == [1]
+    store.apply(1, None, arrived.withColumn("arrived_at", F.lit(dt.datetime(2024, 1, 17))))
+    assert store.alerts().count() == 0
+    store.apply(2, frame(spark, "order_headers", [(1, "C", 1, None, None, dt.datetime(2024, 1, 9))]), None)
+    assert [tuple(row) for row in store.alerts().collect()] == [(1, "C", dt.datetime(2024, 1, 9))]
+    assert store.alerts(days=8).count() == 0
