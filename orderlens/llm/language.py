@@ -7,6 +7,11 @@ as sorted arrays of hashes with their log-probabilities. A text belongs to the
 language with the lowest cross-entropy per character. It is marked as not
 accepted if even that is higher than for nearly all texts of the language.
 
+All n-grams of all languages count, however many there are. Spark counts them
+and cuts the models into parts of bounded size, each for an interval of the
+characters that stand before the one to be predicted. Texts pass through the
+parts one after another; models of a few languages are a single part.
+
 Every word is scored on its own, so a batch scores each distinct word once.
 """
 
@@ -14,21 +19,21 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from orderlens.llm.shingles import STEP, mixed
-from orderlens.llm.storage import read_table, stored
+from orderlens.llm.storage import read_table, slim_copy, stored
 from orderlens.llm.words import in_pieces, split_words
 
 ORDER = 4
 DISCOUNT = 0.75
-MAX_GRAMS = 500_000  # of all languages together, the most frequent ones
+PART_GRAMS = 1_000_000  # of the longest n-grams in one part of the models, which takes about 50 MB
 ACCEPTED_SHARE = 0.995  # of a language's texts
 EVIDENCE = 20  # characters whose likelihood gives the score
 UNDETERMINED = "und"
@@ -87,14 +92,22 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class LetterModel:
-    """Kneser-Ney log-probabilities and back-off weights of one language."""
+    """Kneser-Ney log-probabilities and back-off weights of one language.
+
+    It may be limited to the places behind certain characters. All that is known
+    of these is in the n-grams with such a character before the last, besides
+    ``letters``: after how many different characters each character stands.
+    """
 
-    def __init__(self, grams: pd.Series):
-        """``grams`` has the counts of the longest n-grams, which are its index."""
+    def __init__(self, grams: pd.Series, letters: pd.Series | None = None, behind: tuple[int, int] = (0, 1 << 32)):
+        """``grams`` has the counts of the longest n-grams, which are its index; ``behind`` is a range of code points."""
+        self.behind = behind
         levels = [grams.astype(float)]
         while len(levels) < ORDER:
             shorter = levels[-1].index.str[1:]
             levels.append(pd.Series(1.0, shorter).groupby(level=0).sum())
+        if letters is not None:
+            levels[-1] = letters.astype(float)
         below = pd.Series(1 / (len(levels[-1]) + 1), [""])
         self.unseen = math.log(below.iloc[0] * 1e-3)
         self.levels = []
@@ -134,56 +147,98 @@ def _look_up(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return keys[at] == wanted, at
 
 
-def learn_languages(documents: DataFrame) -> dict[str, LetterModel]:
-    """A model for each value of lang, from all rows of (text, lang) without NULLs."""
-    counts = (documents.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
-              .mapInArrow(_count_grams, "lang string, gram string, times long")
-              .groupBy("lang", "gram").agg(F.sum("times").alias("times"))
-              .orderBy(F.desc("times"), "lang", "gram").limit(MAX_GRAMS).toPandas())
-    return {lang: LetterModel(own.set_index("gram")["times"]) for lang, own in counts.groupby("lang")}
+@dataclass
+class Languages:
+    """The n-grams of all languages, each row with the ``part`` of the models it belongs to."""
 
+    names: list[str]
+    letters: dict[str, pd.Series]
+    grams: DataFrame
+    parts: pd.DataFrame  # lang, part and the first character before a predicted one that it is for
 
-def cross_entropies(texts: pa.Array, models: list[LetterModel]) -> tuple[np.ndarray, np.ndarray]:
-    """Nats per character of each text (rows) in each model, and the characters scored."""
+    def part(self, number: int) -> dict[str, LetterModel]:
+        """The models of one part, for each language that has a share in it."""
+        grams = self.grams.where(F.col("part") == number).select("lang", "gram", "times").toPandas()
+        models = {}
+        for lang, own in grams.groupby("lang"):
+            starts = self.parts[self.parts["lang"] == lang].sort_values("part")
+            at = int((starts["part"] < number).sum())
+            first = 0 if at == 0 else ord(starts["first"].iloc[at])
+            end = ord(starts["first"].iloc[at + 1]) if at + 1 < len(starts) else 1 << 32
+            models[lang] = LetterModel(own.set_index("gram")["times"], self.letters[lang], (first, end))
+        return models
+
+
+def learn_languages(documents: DataFrame, part_grams: int = PART_GRAMS) -> Languages:
+    """A model for each value of lang, from all rows of (text, lang) without NULLs."""
+    counts = slim_copy(documents.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
+                       .mapInArrow(_count_grams, "lang string, gram string, times long")
+                       .groupBy("lang", "gram").agg(F.sum("times").alias("times"))
+                       .withColumn("before", F.substring("gram", ORDER - 1, 1)))
+    letters = (counts.groupBy("lang", F.substring("gram", ORDER, 1).alias("letter"))
+               .agg(F.count_distinct("before").alias("times")).toPandas())  # one row per letter
+    so_far = Window.orderBy("lang", "before")  # over one row per letter
+    cells = (counts.groupBy("lang", "before").agg(F.count("*").alias("grams"))
+             .withColumn("part", F.floor((F.sum("grams").over(so_far) - F.col("grams")) / part_grams)))
+    parts = cells.groupBy("lang", "part").agg(F.min("before").alias("first")).toPandas()
+    placed = counts.join(F.broadcast(cells.select("lang", "before", "part")), ["lang", "before"])
+    by_language = {lang: own.set_index("letter")["times"] for lang, own in letters.groupby("lang")}
+    return Languages(sorted(by_language), by_language, placed, parts)
+
+
+def letter_costs(texts: pa.Array, models: dict[str, LetterModel], names: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Nats that each text (rows) costs in each language by these models, and the characters of each text."""
     owners, numbers, vocabulary = split_words(texts)
     codes, words = letters_of(vocabulary)
     places, keys = scored_places(codes), hashes(codes)
     sizes = np.bincount(words[places], minlength=len(vocabulary))
     chars = np.bincount(owners, sizes[numbers], len(texts))
-    found = np.zeros((len(texts), len(models)))
-    for i, model in enumerate(models):
-        costs = np.bincount(words[places], -model.log_chances(keys, places), len(vocabulary))
-        found[:, i] = np.bincount(owners, costs[numbers], len(texts)) / np.maximum(chars, 1)
+    found = np.zeros((len(texts), len(names)))
+    for name, model in models.items():
+        own = places[(codes[places - 1] >= model.behind[0]) & (codes[places - 1] < model.behind[1])]
+        costs = np.bincount(words[own], -model.log_chances(keys, own), len(vocabulary))
+        found[:, names.index(name)] = np.bincount(owners, costs[numbers], len(texts))
     return found, chars
 
 
-def identify_languages(documents: DataFrame, models: dict[str, LetterModel]) -> DataFrame:
+def _with_costs(rows: DataFrame, models: dict[str, LetterModel], names: list[str]) -> DataFrame:
+    """Add what the texts cost by one part of the models to ``costs``."""
+    sent = rows.sparkSession.sparkContext.broadcast(models)  # bounded by PART_GRAMS
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_pieces(batches):
+            costs, chars = letter_costs(batch.column("text"), sent.value, names)
+            costs += batch.column("costs").flatten().to_numpy().reshape(costs.shape)
+            offsets = pa.array(np.arange(len(costs) + 1) * len(names), pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("document"), batch.column("text"), pa.ListArray.from_arrays(offsets, pa.array(costs.ravel())),
+                 pa.array(chars, pa.float64())], ["document", "text", "costs", "chars"])
+
+    return rows.mapInArrow(add, rows.schema)
+
+
+def identify_languages(documents: DataFrame, models: Languages) -> DataFrame:
     """The columns of ``documents`` but text as the struct ``document``, lang_pred, score and cross_entropy.
 
     The score is the language's share of the likelihood of 20 average
     characters. A text that is NULL or has no letter is ``und`` with score 0.
     """
-    names = sorted(models)
-    sent = documents.sparkSession.sparkContext.broadcast([models[name] for name in names])  # bound by MAX_GRAMS
+    names = models.names
     others = F.struct(*[F.col(f"`{c}`") for c in documents.columns if c != "text"]).alias("document")
-    whole = documents.select(others, "text")
-
-    def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_pieces(batches):
-            entropy, chars = cross_entropies(batch.column("text"), sent.value)
-            known = chars > 0 if names else np.zeros(len(chars), bool)
-            best = entropy.argmin(axis=1) if names else np.zeros(len(chars), int)
-            least = entropy.min(axis=1, initial=np.inf)
-            shares = np.exp(-EVIDENCE * (entropy - np.where(known, least, 0)[:, None])).sum(axis=1)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("document"),
-                 pa.array([names[i] if k else UNDETERMINED for i, k in zip(best, known)], pa.string()),
-                 pa.array(np.where(known, 1 / np.maximum(shares, 1), 0.0)), pa.array(least, mask=~known)],
-                ["document", "lang_pred", "score", "cross_entropy"])
-
-    return whole.mapInArrow(identify, StructType([
-        whole.schema["document"], StructField("lang_pred", StringType()), StructField("score", DoubleType()),
-        StructField("cross_entropy", DoubleType())]))
+    none = F.array_repeat(F.lit(0.0), len(names)).alias("costs")
+    rows = documents.select(others, "text", none, F.lit(0.0).alias("chars"))
+    for number in sorted(set(models.parts["part"])):
+        rows = _with_costs(rows if number == 0 else stored(rows, "letter-costs"), models.part(number), names)
+    if not names:
+        return rows.select("document", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"),
+                           F.lit(None).cast("double").alias("cross_entropy"))
+    least = F.array_min("costs")
+    shares = F.aggregate("costs", F.lit(0.0), lambda total, cost: total + F.exp(EVIDENCE * (least - cost) / F.col("chars")))
+    known = F.col("chars") > 0
+    best = F.element_at(F.array(*map(F.lit, names)), F.array_position("costs", least).cast("int"))
+    return rows.select("document", F.when(known, best).otherwise(UNDETERMINED).alias("lang_pred"),
+                       F.when(known, 1 / shares).otherwise(0.0).alias("score"),
+                       F.when(known, least / F.col("chars")).alias("cross_entropy"))
 
 
 def entropy_limits(identified: DataFrame) -> DataFrame:

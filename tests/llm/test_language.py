@@ -1,3 +1,5 @@
+from collections import Counter
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -43,3 +45,38 @@ def test_chances_of_all_next_characters_add_up():
             codes = np.array([ord(c) for c in context + letter], np.uint32)
             total += np.exp(model.log_chances(hashes(codes), np.array([3])))[0]
         assert total == pytest.approx(1, abs=0.15) and total <= 1 + 1e-9
+
+
+def test_parts_of_the_models_give_the_same_result(spark, rows_of):
+    texts = ["a cat sat on the mat", "the dog ran to the man", "der hund lief zu dem mann", "eine katze saß da",
+             "кошка сидит на окне", "собака бежит домой"] * 5  # made up for this test
+    rows = rows_of([(i, text, ("en", "de", "ru")[i % 6 // 2]) for i, text in enumerate(texts)])
+    whole, cut = learn_languages(rows), learn_languages(rows, part_grams=20)
+    assert set(whole.parts["part"]) == {0} and len(set(cut.parts["part"])) > 4
+    found = [{row["doc_id"]: tuple(row)[1:] for row in identify_languages(rows, models).select(
+        "document.doc_id", "lang_pred", "score", "cross_entropy").collect()} for models in (whole, cut)]
+    for i, row in found[0].items():
+        assert row[0] == ("en", "de", "ru")[i % 6 // 2] == found[1][i][0]
+        assert row[1:] == pytest.approx(found[1][i][1:])
+
+
+def test_model_agrees_with_plainly_computed_chances():
+    text = "   abra cadabra bar barca "
+    grams = Counter(text[i:i + 4] for i in range(len(text) - 3))
+    levels = [grams]
+    for _ in range(3):
+        levels.append(Counter(gram[1:] for gram in levels[-1]))
+
+    def chance(context, letter):
+        counts = levels[3 - len(context)]
+        below = chance(context[1:], letter) if context else 1 / (len(levels[3]) + 1)
+        after = {gram: times for gram, times in counts.items() if gram[:-1] == context}
+        total = sum(after.values())
+        if not total:
+            return below
+        return max(after.get(context + letter, 0) - 0.75, 0) / total + 0.75 * len(after) / total * below
+
+    model = LetterModel(pd.Series(grams))
+    for word in ("abra", "cad ", "  ba", "rabc", "barr", "dara"):
+        found = model.log_chances(hashes(np.array([ord(c) for c in word], np.uint32)), np.array([3]))[0]
+        assert np.exp(found) == pytest.approx(chance(word[:3], word[3]))
