@@ -2,8 +2,8 @@
 
 A page is cut into blocks at its block-level elements. A decision tree decides
 which blocks are article text, from the number of words and the share of link
-text of a block and its neighbours, and from whether the block lies in an
-article or in an element that is by its name no part of one. The tree is
+text of a block and its neighbours, from whether the block lies in an article, and
+from how clearly an element around it says that it is something else. The tree is
 trained on the small table of labelled blocks below.
 """
 
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -22,25 +23,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from orderlens.llm.storage import read_table
+from orderlens.llm.words import in_pieces
 
 HIDDEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>", re.I | re.S)
 TAG = re.compile(r"""<(/?)([a-z][\w:-]*)((?:"[^"]*"|'[^']*'|[^>"'])*+)>""", re.I)
 CUT_OFF_TAG = re.compile(r"<[a-z/!][^<>]*\Z", re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")  # also those in camel case
 
 # Elements that begin a new block.
 BLOCKS = set("""address article aside blockquote body button caption center dd details dialog div dl dt fieldset
 figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hr html label legend li main menu nav ol option p pre
 section select summary table tbody td tfoot th thead title tr ul""".split())
 VOID = {"hr"}
-# Elements, and words in the class, id or role of any element, that mark what is no part of an article.
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}  # their names are often anchors made from their text
+# Elements that are no part of an article.
 OUTSIDE = set("aside button dialog footer form head menu nav select".split())
+# Words that say the same in the class, id or role of other elements.
 OUTSIDE_NAMES = set("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie
-cookies disclaimer discussion disqus footer gdpr login masthead menu modal nav navbar navigation newsletter notice
-notification pagination popup promo promoted promotion related replies search share sharing sidebar signup social
-sponsor sponsored subscribe toolbar widget""".split())
-INSIDE_NAMES = {"with", "has", "no", "content", "article", "main", "page", "wrapper"}  # such an element holds more
+cookies disqus footer gdpr login masthead menu modal nav navbar navigation newsletter pagination popup promo promoted
+promotion sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
+# Words that may also name a section of an article.
+UNCERTAIN_NAMES = set("disclaimer discussion notice notification related replies search share".split())
+# Words that say nothing about the content. Others change the meaning, as in "share-prices" or "with-sidebar".
+NEUTRAL_NAMES = set("""area article bar blog body bottom box card column container content entry form global header inner
+item items left link links list main outer page panel post posts right section site thread top wrap wrapper""".split())
 
 
 @dataclass
@@ -48,28 +56,33 @@ class Block:
     text: str
     link_share: float
     in_article: bool
-    outside: bool
+    outside: int  # 0 to 2, from no sign to a sure one
 
     @property
     def words(self) -> int:
         return len(self.text.split())
 
 
-def marked_outside(name: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element is a menu, notice, advert or the like."""
+def outside_mark(name: str, attributes: str, in_article: bool) -> int:
+    """How clearly an element is a menu, notice, advert or the like: 2 for sure, 1 perhaps, 0 not."""
     if name in OUTSIDE or name == "header" and not in_article:
-        return True
-    if name in ("html", "body", "main", "article") or "=" not in attributes:
-        return False
-    names = {word for found in NAMES.findall(attributes) for word in re.split(r"[^a-z]+", "".join(found).lower())}
-    return bool(names & OUTSIDE_NAMES) and not names & INSIDE_NAMES
+        return 2
+    if name in ("html", "body", "main", "article") or name in HEADINGS or "=" not in attributes:
+        return 0
+    mark = 0
+    for single in " ".join("".join(found) for found in NAMES.findall(attributes)).split():
+        words = {word.lower() for word in WORDS.findall(single)} - NEUTRAL_NAMES
+        if words and words <= OUTSIDE_NAMES | UNCERTAIN_NAMES:
+            mark = max(mark, 2 if words & OUTSIDE_NAMES else 1)
+    return mark
 
 
 def text_blocks(page: str) -> list[Block]:
     """The page's non-empty blocks in order, their references decoded and white space made single spaces."""
     page = CUT_OFF_TAG.sub("", HIDDEN.sub(" ", page))
     blocks, pieces, linked = [], [], []
-    opened = [("", False, False)]  # name, in_article, outside
+    opened = [("", False, 0)]  # name, in_article, outside
+    open_names = Counter()  # so that an end tag without a beginning is known at once
     in_link = False
 
     def close() -> None:
@@ -95,22 +108,23 @@ def text_blocks(page: str) -> list[Block]:
         elif name in BLOCKS:
             close()
             if ends:
-                for depth in range(len(opened) - 1, 0, -1):
-                    if opened[depth][0] == name:
-                        del opened[depth:]
-                        break
+                closed = "" if open_names[name] else name
+                while closed != name:
+                    closed = opened.pop()[0]
+                    open_names[closed] -= 1
             elif name not in VOID:
                 if opened[-1][0] == "p" or opened[-1][0] == name == "li":
-                    opened.pop()  # its end tag may be left out
+                    open_names[opened.pop()[0]] -= 1  # its end tag may be left out
                 _, in_article, outside = opened[-1]
                 opened.append((name, in_article or name in ("article", "main"),
-                               outside or marked_outside(name, attributes, in_article)))
+                               max(outside, outside_mark(name, attributes, in_article))))
+                open_names[name] += 1
     pieces.append(page[at:])
     close()
     return blocks
 
 
-# Labelled blocks: whether it is marked as outside; whether it lies in an article; words and link share (per cent) of
+# Labelled blocks: how clearly it is marked as outside; whether it lies in an article; words and link share (per cent) of
 # the block, of the one before and of the one after; whether it is article text.
 LABELLED = """
 0 1   60   0   12   0   55   0   1
@@ -143,15 +157,15 @@ LABELLED = """
 0 0    5   0    4   0    6  40   0
 0 0   20  70   60   0   30  60   0
 0 0    8   0    2  99    3   0   0
-1 0   60   0   12   0   55   0   0
-1 0   30   0   40   0   25   0   0
-1 0    5   0   60   0   80   0   0
-1 0    3  99    3  99    4  99   0
-1 1   90   0   80   0   70   0   0
-1 1   12   0   70   0   60   0   0
-1 1    4  99   60   0    5  99   0
-1 1    1   0   60   0   70   0   0
-1 1   45  10   30   0    8   0   0
+2 0   60   0   12   0   55   0   0
+2 0   30   0   40   0   25   0   0
+2 0    5   0   60   0   80   0   0
+2 0    3  99    3  99    4  99   0
+2 1   90   0   80   0   70   0   0
+2 1   12   0   70   0   60   0   0
+2 1    4  99   60   0    5  99   0
+2 1    1   0   60   0   70   0   0
+2 1   45  10   30   0    8   0   0
 0 0    3   0    0   0    0   0   1
 0 0   70   0    0   0    0   0   1
 0 0    2   0   90   0   90   0   1
@@ -160,7 +174,27 @@ LABELLED = """
 0 0    5   0    5  99    3  99   0
 0 0   18   0   50   0    3  99   1
 0 0   40  95   30  95   20  95   0
+0 0    4   0   18   0   18   0   1
+0 0   18   0    4   0   10   0   1
+0 0   18   0   12   0   18   0   1
 0 1    2   0    2  99    2  99   1
+1 1   60   0   12   0   55   0   1
+1 1   25   0    1   0   40   0   1
+1 1   18   0   30   0   20   0   1
+1 1   80  10   70   0    5  99   1
+1 1    1   0   60   0   70   0   1
+1 1    2   0   50   0   18   0   1
+1 1    4  99   60   0    5  99   0
+1 1    3  99    4  99    3  99   0
+1 1    2   0   60   0    4  99   0
+1 1    3   0   30   0    6  95   0
+1 0   40   0   12   0   30   0   0
+1 0   15   0   50   0   40   0   0
+1 0    2   0   30   0    5  99   0
+1 0    4  99    2   0    5  99   0
+2 1   60   0   12   0   55   0   0
+2 1   25   0    1   0   40   0   0
+2 1    2   0   50   0   18   0   0
 """
 
 Tree = int | tuple[int, float, "Tree", "Tree"]
@@ -208,7 +242,7 @@ def main_text(page: str) -> str:
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_pieces(batches):
         texts = [main_text(page or "") for page in batch.column("html").to_pylist()]
         yield pa.RecordBatch.from_arrays([batch.column("page"), pa.array(texts, pa.string())], ["page", "text"])
 

@@ -1,3 +1,7 @@
+import time
+
+import pytest
+
 from orderlens.llm.html_text import extract_text, main_text, page_texts
 
 PAGE = """<!DOCTYPE html><html><head><title>Rain</title><style>p{}</style></head><body class="page with-sidebar">
@@ -20,6 +24,32 @@ def test_article_without_its_surroundings():
     assert main_text(PAGE % f"<div class=content>{PARTS}</div>") == TEXT
 
 
+LONG = "It is described here at some length how all of this was done and what came of it in the end."
+
+
+@pytest.mark.parametrize("part", [
+    f'<section id="search-methods"><h2>Search</h2><p>{LONG}</p></section>', f'<div class="share-prices">Prices\n{LONG}</div>',
+    f'<h2 id="related-work">Related work</h2><p>{LONG}</p>', f'<section id="discussion"><h2>Discussion</h2><p>{LONG}</p></section>',
+    f'<div class="withSidebar">{LONG}</div>', f'<h2 id="comments">Comments of the judges</h2><p>{LONG}</p>'])
+def test_sections_of_the_article_stay_whatever_their_names(part):
+    found = main_text(f"<article><h1>How it was done</h1><p>{LONG}</p>{part}<p>{LONG}</p></article>")
+    assert found.count(LONG) == 3 and len(found.split("\n")) == (4 if part.startswith("<div") else 5)
+
+
+@pytest.mark.parametrize("name", ["comments-wrapper", "comment-content", "sidebar page-sidebar", "cookie-notice no-print",
+                                  "newsletterBox", "ad ad-top", "post-comments", "reader_comments comments__list"])
+def test_surroundings_go_by_their_names(name):
+    for at in ("class", "id"):
+        part = f'<div {at}="{name}"><p>{LONG}</p><div class=text>{LONG}</div></div>'
+        assert main_text(f"<article><p>Once. {LONG}</p>{part}</article>{part}") == f"Once. {LONG}"
+
+
+def test_stray_end_tags_take_little_time():
+    began = time.time()
+    assert main_text("<article><div>" + "<b><div>x" * 5000 + "</section></p></ul>" * 35_000 + "</article>").count("x") == 5000
+    assert time.time() - began < 5
+
+
 def test_broken_pages():
     assert main_text("") == main_text("<nav><a href=x>Home</a>") == main_text("<script>x") == ""
     assert main_text("<article><p>One word<p>Two</article><foo") == "One word\nTwo"
