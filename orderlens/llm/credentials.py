@@ -1,17 +1,17 @@
 """Find secrets in texts, linking the parts of credentials that have several.
 
 Some strings are secrets by their form alone. Others mean little on their own:
-a short password, a login name, an address. These parts are joined by position:
-each has a scope of so many characters around it, and is reported only if a part
-with another role, an identifier, a secret or an endpoint, lies in that scope.
+a short password, a cloud key, a login name, an address. These parts are joined by
+position: each has a scope of so many characters before and after it. A secret is
+reported only if an identifier or an endpoint lies in that scope, and these only
+if a secret does. A URL that holds a login and a password has all parts itself.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
-from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlens.llm.storage import read_table
+from orderlens.llm.words import in_pieces
 
 SCOPE = 200  # characters to either side
 
@@ -32,9 +33,14 @@ LOGIN = re.compile(r"""\b(?:user(?:_?name)?|login|client_?id)["']?\x20*[:=]\x20*
 LOGIN_WORDS = ("user", "login", "client")
 ENDPOINT = re.compile(r"""\b[a-z][a-z0-9+.-]{1,15}://[^\s"'<>]+""", re.A)
 
+KEY = re.compile(r"""\b\w*(?:secret|access|private|account|signing|encryption)_?\w*key["']?\x20*[:=]\x20*["']?"""
+                 r"""[A-Za-z0-9+/_=-]{16,}""", re.I | re.A)
+LOGIN_URL = re.compile(r"""\b[a-z][a-z0-9+.-]{1,15}://[^\s"'<>/:@]+:[^\s"'<>/@]+@[^\s"'<>]+""", re.A)
+
 STRONG = ("assign", "access", "hex")  # in the order in which spans with equal start are listed
 ROLES = {"assign": "secret", "access": "identifier", "hex": "secret",
-         "short": "secret", "login": "identifier", "endpoint": "endpoint"}
+         "short": "secret", "key": "secret", "login": "identifier", "endpoint": "endpoint", "login_url": "secret"}
+COMPLEMENTS = {"secret": ("identifier", "endpoint"), "identifier": ("secret",), "endpoint": ("secret",)}
 ORDER = {kind: place for place, kind in enumerate(ROLES)}
 
 
@@ -62,26 +68,29 @@ def strong_and_weak_parts(text: str) -> tuple[list[Span], list[Span]]:
     strong += [Span("hex", *match.span()) for match in HEX.finditer(text)]
     if any(word in lower for word in LOGIN_WORDS):
         weak += [Span("login", *match.span()) for match in LOGIN.finditer(text)]
+    if "key" in lower:
+        weak += [Span("key", *match.span()) for match in KEY.finditer(text)]
     if "://" in text:
-        weak += [Span("endpoint", *match.span()) for match in ENDPOINT.finditer(text)]
+        complete = [Span("login_url", *match.span()) for match in LOGIN_URL.finditer(text)] if "@" in text else []
+        starts = {part.start for part in complete}
+        weak += [Span("endpoint", *match.span()) for match in ENDPOINT.finditer(text) if match.start() not in starts]
+        strong += complete
     return strong, weak
 
 
 def find_secrets(text: str, scope: int = SCOPE) -> list[Span]:
-    """All strong parts, and the weak ones with a complementary part in their scope, by start and kind."""
+    """All strong parts, and the weak ones with a complementary part in their scope, by start and kind.
+
+    Parts that overlap are no complements: a URL does not vouch for a key in its own path.
+    """
     strong, weak = strong_and_weak_parts(text)
-    by_role = {}
-    for role in set(ROLES.values()):
-        parts = sorted((part.end, part.start) for part in strong + weak if ROLES[part.kind] == role)
-        earliest = list(accumulate((start for _, start in reversed(parts)), min))[::-1]
-        by_role[role] = [end for end, _ in parts], earliest  # earliest start of all that end there or later
+    starts, ends = ({role: sorted(part[edge] for part in strong + weak if ROLES[part.kind] == role) for role in COMPLEMENTS}
+                    for edge in (1, 2))
 
     def linked(part: Span) -> bool:
-        for role, (ends, earliest) in by_role.items():
-            at = bisect_left(ends, part.start - scope)
-            if role != ROLES[part.kind] and at < len(ends) and earliest[at] <= part.end + scope:
-                return True
-        return False
+        return any(bisect_left(ends[role], part.start - scope) < bisect_right(ends[role], part.start)
+                   or bisect_left(starts[role], part.end) < bisect_right(starts[role], part.end + scope)
+                   for role in COMPLEMENTS[ROLES[part.kind]])
 
     return sorted(strong + [part for part in weak if linked(part)], key=lambda part: (part.start, ORDER[part.kind]))
 
@@ -90,7 +99,7 @@ SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end"
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_pieces(batches):
         found = [[span._asdict() for span in find_secrets(text or "")] for text in batch.column("text").to_pylist()]
         yield pa.RecordBatch.from_arrays([batch.column("document"), pa.array(found, SPANS)], ["document", "spans"])
 

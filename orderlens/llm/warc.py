@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlens.llm.html_text import text_blocks
+from orderlens.llm.words import in_pieces
 
 CHUNK = re.compile(rb"([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 HTML_TYPES = ("text/html", "application/xhtml+xml")
@@ -121,7 +122,8 @@ def derived_record(kind: str, content_type: str, block: bytes, source: dict[str,
                    http: list[tuple[str, str]]) -> dict:
     """One record of type ``kind`` that refers to the response with the headers ``source``."""
     origin = source.get("WARC-Record-ID", "")
-    record_id = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{kind} {origin} {digest(block)}')}>"
+    named_by = origin or f"{source.get('WARC-Target-URI')} {source.get('WARC-Date')}"
+    record_id = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{kind} {named_by} {digest(block)}')}>"
     fields = {"WARC-Type": kind, "WARC-Record-ID": record_id, "WARC-Refers-To": origin,
               "WARC-Target-URI": source.get("WARC-Target-URI"), "WARC-Date": source.get("WARC-Date"),
               "WARC-Block-Digest": digest(block), "Content-Type": content_type, "Content-Length": str(len(block))}
@@ -148,7 +150,7 @@ def derived_records(headers: dict[str, str], block: bytes) -> Iterator[dict]:
 
 
 def _derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_pieces(batches):
         rows, records = [], []
         for row, (headers, block) in enumerate(zip(batch.column("headers").to_pylist(), batch.column("block").to_pylist())):
             for record in derived_records(dict(headers or ()), block or b""):
