@@ -24,15 +24,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm.components import connected_components
 from orderlens.llm.shingles import mixed, shingle_sets, signatures
 from orderlens.llm.storage import read_table, slim_copy, stored
 from orderlens.llm.words import in_pieces
+from orderlens.operators.components import connected_components
+from orderlens.operators.skew import spread_join
 
 SIMILARITY = 85  # per cent, unless another one is asked for
 BANDS, ROWS = 25, 5  # a pair at 85 % shares no band with probability 4e-7, one at 80 % with 5e-5
 BATCH = 25  # signature values compared at a time
-MISS = 1e-3  # chance of a sufficient similarity below which a pair is dropped
+MISS = 1e-6  # chance of a sufficient similarity below which a pair is dropped
 NEIGHBOURS = 8
 BLOCK_BYTES = 4 << 20  # of the signatures and shingles that are compared in one block
 BYTES = 2  # of each signature value
@@ -114,7 +115,7 @@ def candidate_pairs(sketches: DataFrame, similarity: int = SIMILARITY) -> DataFr
     in_bands = _in_bands(sketches)
     shared = (in_bands.groupBy("key").agg(F.count("*").alias("sets")).where("sets > 1")
               .select("key", _crowded(F.col("sets")).alias("crowded")))
-    places = (in_bands.join(shared, "key").groupBy("doc_id")
+    places = (spread_join(in_bands, shared, "key", spread_by="doc_id").groupBy("doc_id")
               .agg(F.collect_list(F.struct("band", "crowded")).alias("places")))
     turned = F.substring(F.concat("signature", "signature"), F.col("band") * (ROWS * BYTES) + 1,
                          F.lit(BANDS * ROWS * BYTES))  # the signature from its band onwards, then the rest
@@ -164,7 +165,7 @@ def _blocks(sketches: DataFrame, groups: DataFrame) -> DataFrame:
     size = F.col("n_shingles") * 8 + BANDS * ROWS * BYTES
     in_bands = _in_bands(sketches, size.alias("bytes"))
     crowded = in_bands.groupBy("key").agg(F.count("*").alias("sets")).where(_crowded(F.col("sets"))).select("key")
-    members = slim_copy(in_bands.join(crowded, "key").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    members = slim_copy(spread_join(in_bands, crowded, "key", spread_by="doc_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                         .withColumn("component", F.coalesce("component", "doc_id")))
     cuts = (members.groupBy("key", "component").agg(F.sum("bytes").alias("bytes"))
             .groupBy("key").agg(F.count("*").alias("components"), F.max_by("component", "bytes").alias("largest"),
@@ -177,7 +178,7 @@ def _blocks(sketches: DataFrame, groups: DataFrame) -> DataFrame:
     as_row = F.transform(F.sequence(F.lit(0), F.col("parts") - 1),
                          lambda part: F.struct(F.pmod(place, "rows").alias("row"), part.alias("part")))
     blocks = F.when(F.col("component") == F.col("largest"), as_part).otherwise(F.array_union(as_part, as_row))
-    return members.join(cuts, "key").select("doc_id", "component", "band", "key", F.inline(blocks))
+    return spread_join(members, cuts, "key", spread_by="doc_id").select("doc_id", "component", "band", "key", F.inline(blocks))
 
 
 def _compare_block(block: pa.Table, similarity: int) -> pa.Table:

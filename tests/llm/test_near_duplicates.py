@@ -1,7 +1,8 @@
 import random
 
 import corpus_pipeline
-from orderlens.llm.near_duplicates import document_groups, drop_near_duplicates, least_matches, near_duplicate_groups
+from orderlens.llm.near_duplicates import (BANDS, BATCH, MISS, ROWS, document_groups, drop_near_duplicates, least_matches,
+                                           near_duplicate_groups)
 
 
 def shingles(text):
@@ -70,9 +71,22 @@ def test_odd_rows(odd_rows):
     assert drop_near_duplicates(odd_rows.limit(0)).count() == 0
 
 
-def test_pruning_keeps_likely_pairs():
-    assert least_matches(25, 0.85, 0.001) < 0.85 * 25 - 2
-    assert least_matches(125, 0.85, 0.001) > 0.7 * 125
+def chance_of_loss(similarity):
+    """Of a pair whose signatures match with this chance at each value, to be dropped while they are compared."""
+    alive, lost = {0: 1.0}, 0.0
+    for compared in range(1, BANDS * ROWS + 1):
+        alive = {m: alive.get(m, 0) * (1 - similarity) + alive.get(m - 1, 0) * similarity for m in range(compared + 1)}
+        if compared % BATCH == 0:
+            needed = least_matches(compared, similarity, MISS)
+            lost += sum(chance for m, chance in alive.items() if m < needed)
+            alive = {m: chance for m, chance in alive.items() if m >= needed}
+    return lost
+
+
+def test_pruning_loses_hardly_any_pair():
+    assert least_matches(125, 0.85, MISS) > 0.6 * 125
+    for similarity in (0.80, 0.85):
+        assert chance_of_loss(similarity) < 1e-5
 
 
 def test_corpus_has_no_near_copies_from_80_percent(spark, rows_of):
