@@ -122,7 +122,12 @@ def copies_taken(rows: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def mix_sources(documents: DataFrame, weights: tuple[int, ...] = (5, 2, 1), max_repeats: int = 3) -> DataFrame:
-    """The mixed corpus: the columns of ``documents``, one row per copy taken.
+    """The mixed corpus in order: the columns of ``documents``, one row per copy taken.
+
+    Copies are sorted by finish time over all sources, so that sources alternate
+    in proportion to their targets and copies of a document lie far apart. Within
+    a source that time is taken from the place in its shuffled order, which its
+    words used so far follow closely.
 
     Needs doc_id, text and source. NULL is a source of its own. Documents
     without words add nothing to any target and are left out. Rows with equal
@@ -133,8 +138,11 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = (5, 2, 1), max_
     keyed = documents.select(own.alias("document"), F.col("source"), word_count(F.col("text")).alias("size"),
                              F.xxhash64("doc_id").alias("turn"))
     plan = mix_plan(slim_copy(keyed.select("source", "size", "turn")), weights, max_repeats)
+    place = F.col("turn") / 2.0**64 + 0.5  # 0 to 1, as turns are hashes
+    finish = (F.col("round") + place) * F.col("source_size") / F.col("target")
     return (copies_taken(keyed, plan).where("size > 0 AND copies > 0")
-            .select("document", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("document.*"))
+            .withColumn("round", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+            .orderBy(finish, "turn").select("document.*"))
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:

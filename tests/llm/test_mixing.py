@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 
 from orderlens.llm.mixing import mix_sources, mixed_sources
@@ -34,3 +36,16 @@ def test_whole_table(spark, data_dir):
     first, second = (sorted(map(tuple, mixed_sources(spark, f"{data_dir}/odd").collect())) for _ in range(2))
     assert first == second
     assert len(first) == 1000 and all(taken <= 3 * size for _, size, _, _, taken in first)
+
+
+def test_sources_alternate_and_copies_lie_apart(rows_of):
+    rows = rows_of([(i, "two words", "en", "abc"[i % 3]) for i in range(3000)])  # weights 5, 2 and 1
+    mixed = [(row["doc_id"], row["source"]) for row in mix_sources(rows).collect()]
+    whole = Counter(source for _, source in mixed)
+    for start in range(0, 2500, 500):
+        part = Counter(source for _, source in mixed[start:start + 500])
+        assert all(abs(part[source] / 500 - whole[source] / len(mixed)) < 0.07 for source in "abc")
+    last = {}
+    for place, (doc_id, _) in enumerate(mixed):
+        assert place - last.get(doc_id, -1000) > 500
+        last[doc_id] = place
