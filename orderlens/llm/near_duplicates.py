@@ -38,6 +38,7 @@ NEIGHBOURS = 8
 BLOCK_BYTES = 4 << 20  # of the signatures and shingles that are compared in one block
 BYTES = 2  # of each signature value
 PIECE_BYTES = 4 << 20
+BROADCAST_IDS = 2_000_000
 
 SKETCH_SCHEMA = "doc_id long, n_shingles long, set_a long, set_b long, signature binary"
 
@@ -127,6 +128,12 @@ def candidate_pairs(sketches: DataFrame, similarity: int = SIMILARITY) -> DataFr
             .mapInArrow(lambda batches: _compare_neighbours(batches, similarity), "a long, b long").distinct())
 
 
+def _by_id(documents: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """``documents`` joined to distinct doc_ids; up to two million are broadcast, so that long texts stay where they are."""
+    ids = slim_copy(ids)
+    return documents.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", how)
+
+
 def _write_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_pieces(batches, PIECE_BYTES):
         values, starts = shingle_sets(batch.column("text"))
@@ -150,7 +157,7 @@ def _verify(batches: Iterator[pa.RecordBatch], similarity: int) -> Iterator[pa.R
 def verified_links(pairs: DataFrame, documents: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """The pairs whose complete shingle sets are similar enough."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
+    sets = stored(_by_id(documents.select("doc_id", "text"), wanted, "left_semi")
                   .mapInArrow(_write_sets, "doc_id long, shingles binary"), "shingle-sets")
     return (pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
             .mapInArrow(lambda batches: _verify(batches, similarity), "a long, b long"))
@@ -218,7 +225,7 @@ def joined_components(sketches: DataFrame, groups: DataFrame, documents: DataFra
     """
     blocks = slim_copy(_blocks(sketches, groups))
     wanted = blocks.select("doc_id").distinct()
-    sets = (documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
+    sets = (_by_id(documents.select("doc_id", "text"), wanted, "left_semi")
             .mapInArrow(_write_sets, "doc_id long, shingles binary")
             .join(sketches.select("doc_id", "signature"), "doc_id"))
     return connected_components(blocks.join(sets, "doc_id").groupBy("key", "row", "part").applyInArrow(
@@ -259,7 +266,7 @@ def kept(component_id: Column) -> Column:
 def drop_near_duplicates(documents: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """``documents`` with one document of each group of near duplicates."""
     dropped = near_duplicate_groups(documents, similarity).where("NOT kept").select("doc_id")
-    return documents.join(dropped, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in documents.columns])
+    return _by_id(documents, dropped, "left_anti").select(*[F.col(f"`{c}`") for c in documents.columns])
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
