@@ -18,6 +18,7 @@ from tokenizers import Tokenizer
 FILE = "byte_bpe_50k.json"
 KNOWN_WORDS = 450_000  # words remembered between batches, about
 WORDS_AT_ONCE = 200
+TEXTS_AT_ONCE = 16
 IRREGULAR = r"^\s| [\s\x00-\x1f\x{85}\p{Z}]| $"  # spaces that may belong to the piece before
 
 
@@ -46,8 +47,9 @@ class WordTokenizer:
         self.ids = np.zeros(0, np.uint32)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(one.ids, np.uint32) for one in found]
+        """Ids of each text. The tokenizer's own results take far more memory, so few exist at a time."""
+        return [np.array(one.ids, np.uint32) for at in range(0, len(texts), TEXTS_AT_ONCE)
+                for one in self.tokenizer.encode_batch_fast(texts[at:at + TEXTS_AT_ONCE], add_special_tokens=False)]
 
     def _learn(self, words: list[str]) -> None:
         """Encode words that follow a space, many as one text, and cut the ids at the words' bytes."""
