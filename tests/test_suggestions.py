@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from golden import golden_tables
 from orderlens.plans.anomalies import region_sales_anomalies
+from orderlens.plans import duplicates
 from orderlens.plans.duplicates import duplicate_customers
 from orderlens.plans.facts import current_orders, lines
 from orderlens.plans.recommendations import product_recommendations, related_products
@@ -55,6 +56,23 @@ def test_what_makes_a_duplicate(spark):
     assert duplicate_customers(nobody).count() == 0
 
 
+def test_unknown_and_long_city_names_keep_no_duplicates_apart(spark):
+    columns = "customerID string, companyName string, address string, city string, postalCode string"
+    rows = [("A", "Café Nord", "1 Main St", "Rom", "11"), ("B", "Cafés Nord", "1 Main Str", None, None),
+            ("C", "Deli Sud", "7 Hill Road", "Sankt Peter am Kammersberg", "1"), ("D", "Deli Süd", "7 Hill Roads", "Sanct Peter am Kammersburg", "2"),
+            ("E", "Pub West", "5 Lake Row", None, None), ("F", "Pubs West", "5 Lake Rows", None, None)]
+    found = duplicate_customers(Tables.from_frames(spark, {"customers": spark.createDataFrame(rows, columns)})).collect()
+    assert {(row["customerID"], row["group_id"]) for row in found} == set(zip("ABCDEF", "AACCEE"))
+
+
+def test_customers_are_compared_off_the_driver(spark, monkeypatch):
+    links = []
+    monkeypatch.setattr(duplicates, "connected_components", lambda found: links.append(found) or found.toDF("node", "component"))
+    rows = spark.range(9).selectExpr("'c' || id AS customerID", "'Café Nord' AS companyName", "'1 Main St' AS address", "'Rom' AS city")
+    duplicate_customers(Tables.from_frames(spark, {"customers": rows}))
+    assert "BroadcastHashJoin" not in links[0]._jdf.queryExecution().toString()
+
+
 def test_recommends_what_customers_buy_later(spark, data_dir):
     t = Tables(spark, f"{data_dir}/sf0.01")
     orders = current_orders(t).select("orderID", "customerID", "orderDate")
