@@ -7,6 +7,7 @@ import os
 import pytest
 
 from catalog import QUERIES, UNCHECKED
+from orderlens.operators.skew import spread_join
 from orderlens.plans import reports
 
 WRITES = {"ingest_order_batch", "report_batch_run"}
@@ -38,3 +39,10 @@ def test_filter_and_columns_reach_the_scan(spark, data_dir):
 def test_top_k_is_not_a_full_sort(spark, data_dir):
     text = plan_text(reports.best_product_by_value(spark, os.path.join(data_dir, "sf0.001")))
     assert "TakeOrderedAndProject" in text
+
+
+def test_repeated_lookup_rows_stay_off_the_driver(spark):
+    rows = spark.range(10).selectExpr("id", "id % 3 AS key")
+    joined = spread_join(rows, spark.range(3).toDF("key"), "key", spread_by="id")
+    assert "Broadcast" not in plan_text(joined)
+    assert joined.count() == 10
