@@ -146,7 +146,7 @@ def _profile(t: Tables, name: str) -> DataFrame:
     keys = TABLE_KEYS[name]
     complete = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
     # One scan and one shuffle: rows partitioned by key are grouped by whole row, then by key.
-    per_key = (df.repartition(*keys).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    per_key = (df.repartition(*t.grouping_tasks(name), *keys).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
                .groupBy(*keys).agg(F.sum("__copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")))
 
     def total(value: Column) -> Column:

@@ -9,6 +9,8 @@ import pytest
 from catalog import QUERIES, UNCHECKED
 from orderlens.operators.skew import spread_join
 from orderlens.plans import reports
+from orderlens.sources import tables
+from orderlens.testing import compare_rows, spark_rows
 
 WRITES = {"ingest_order_batch", "report_batch_run"}
 PLANNED = {**{name: fn for name, (fn, _) in QUERIES.items() if name not in WRITES}, **UNCHECKED}
@@ -46,3 +48,15 @@ def test_repeated_lookup_rows_stay_off_the_driver(spark):
     joined = spread_join(rows, spark.range(3).toDF("key"), "key", spread_by="id")
     assert "Broadcast" not in plan_text(joined)
     assert joined.count() == 10
+
+
+@pytest.mark.parametrize("name", ["table_key_profile"])
+def test_large_tables_are_grouped_by_more_tasks(spark, data_dir, monkeypatch, name):
+    """With a small limit for a task, the tables count as large."""
+    def run():
+        return PLANNED[name](spark, os.path.join(data_dir, "sf0.001"))
+
+    expected = spark_rows(run())
+    monkeypatch.setattr(tables, "TASK_BYTES", 1000)
+    assert "REPARTITION_BY_NUM" in plan_text(run())
+    assert compare_rows(spark_rows(run()), expected) == []
