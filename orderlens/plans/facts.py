@@ -9,6 +9,8 @@
 Lines are hash-partitioned on ``orderID`` once; deduplication, the per-order
 sums and the join to current orders (themselves partitioned on ``orderID`` by
 their version window) then reuse that partitioning without another shuffle.
+Large tables are dealt over more tasks, the same number for lines and headers,
+so that the memory of a task does not grow with them.
 """
 
 from __future__ import annotations
@@ -47,10 +49,16 @@ def with_ctes(*ctes: str, body: str) -> str:
     return "WITH " + ",\n".join(ctes) + "\n" + body
 
 
+def _order_tasks(t: Tables) -> list[int]:
+    return t.grouping_tasks("order_headers", "order_details")
+
+
 @derived
 def current_orders(t: Tables) -> DataFrame:
     """The current version of every order, all header columns."""
-    return latest_per_key(t.order_headers, ["orderID"], "updatedAt")
+    tasks = _order_tasks(t)
+    headers = t.order_headers.repartition(*tasks, "orderID") if tasks else t.order_headers
+    return latest_per_key(headers, ["orderID"], "updatedAt")
 
 
 def lines(t: Tables) -> DataFrame:
@@ -59,7 +67,7 @@ def lines(t: Tables) -> DataFrame:
     An orderID is never NULL. Saying so here gives every use of the lines the
     same plan, so that Spark shuffles them once where a query needs them twice.
     """
-    return t.order_details.where(F.col("orderID").isNotNull()).repartition("orderID").distinct()
+    return t.order_details.where(F.col("orderID").isNotNull()).repartition(*_order_tasks(t), "orderID").distinct()
 
 
 def valued_lines(t: Tables) -> DataFrame:
