@@ -51,7 +51,7 @@ def test_repeated_lookup_rows_stay_off_the_driver(spark):
 
 
 @pytest.mark.parametrize("name", ["table_key_profile", "orders_above_avg_line", "orders_above_avg_with_total", "orders_above_avg_order",
-                                  "approx_line_value_quantiles", "avg_line_value"])
+                                  "approx_line_value_quantiles", "avg_line_value", "sales_cube"])
 def test_large_tables_are_grouped_by_more_tasks(spark, data_dir, monkeypatch, name):
     """With a small limit for a task, the tables count as large."""
     def run():
