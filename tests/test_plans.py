@@ -8,7 +8,7 @@ import pytest
 
 from catalog import QUERIES, UNCHECKED
 from orderlens.operators.skew import spread_join
-from orderlens.plans import reports
+from orderlens.plans import quality, reports
 from orderlens.sources import tables
 from orderlens.testing import compare_rows, spark_rows
 
@@ -61,3 +61,13 @@ def test_large_tables_are_grouped_by_more_tasks(spark, data_dir, monkeypatch, na
     monkeypatch.setattr(tables, "TASK_BYTES", 1000)
     assert "REPARTITION_BY_NUM" in plan_text(run())
     assert compare_rows(spark_rows(run()), expected) == []
+
+
+def test_large_tables_are_validated_by_more_tasks(spark, data_dir, monkeypatch):
+    """With a small limit for a task, the tables count as large."""
+    folder = os.path.join(data_dir, "sf0.001")
+    expected = spark_rows(quality.quarantine_invalid_lines(spark, folder))
+    monkeypatch.setattr(tables, "TASK_BYTES", 1000)
+    invalid = quality.quarantine_invalid_lines(spark, folder)
+    assert "REPARTITION_BY_NUM" in plan_text(invalid)
+    assert compare_rows(spark_rows(invalid), expected) == []
