@@ -6,9 +6,10 @@ row, and a later version of an order may move it to another customer, month
 or shipper. ``OrderStore.apply`` folds one batch into stored tables without
 recomputing them:
 
-* ``orders``: every header row that became an order's current version, i.e.
-  was later than the version stored before. Current orders are the latest
-  row per orderID of this table, so an old row arriving late never wins.
+* ``orders``: header rows as they came. Current orders are the latest row per
+  orderID of this table, so an old row arriving late never wins. Storing a
+  batch thus moves no whole header rows between tasks; superseded versions are
+  dropped when batches are merged.
 * ``lines``: every distinct line the first time it is seen.
 * one table per rollup, holding signed changes of its additive measures.
   For the orders a batch touches (new versions or new lines) the rollup's
@@ -65,8 +66,13 @@ ALERTS = StructType.fromJson({"type": "struct", "fields": [
 ]})
 
 
-def _zero(name: str, dtype) -> Column:
-    return F.coalesce(F.sum(name), F.lit(0).cast(dtype)).alias(name)
+def _known(value: Column | str, dtype) -> Column:
+    """The value as an addend: 0 where it is NULL."""
+    return F.coalesce(value, F.lit(0)).cast(dtype)
+
+
+def _one_if(condition: Column) -> Column:
+    return condition.cast("bigint")
 
 
 def _monthly(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -75,33 +81,27 @@ def _monthly(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return (orders.where(F.col("orderDate").isNotNull())
             .select("orderID", F.year("orderDate").alias("year"), F.month("orderDate").alias("month"))
             .join(sums, "orderID", "left")
-            .groupBy("year", "month")
-            .agg(F.count(F.lit(1)).alias("order_count"),
-                 _zero("total_gross", GROSS_SUM), _zero("total_sales", NET_SUM)))
+            .select("year", "month", F.lit(1).cast("bigint").alias("order_count"),
+                    _known("total_gross", GROSS_SUM).alias("total_gross"), _known("total_sales", NET_SUM).alias("total_sales")))
 
 
 def _customer(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return (orders.select("orderID", "customerID")
-            .join(lines.select("orderID", gross().alias("total_sales")), "orderID")
-            .groupBy("customerID")
-            .agg(_zero("total_sales", GROSS_SUM)))
+            .join(lines.select("orderID", gross().alias("gross")), "orderID")
+            .select("customerID", _known("gross", GROSS_SUM).alias("total_sales")))
 
 
 def _shipper(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return (orders.where(F.col("shipVia").isNotNull())
-            .groupBy(F.col("shipVia").alias("shipperID"))
-            .agg(F.count(F.lit(1)).alias("total_orders")))
+            .select(F.col("shipVia").alias("shipperID"), F.lit(1).cast("bigint").alias("total_orders")))
 
 
 def _daily_product(orders: DataFrame, lines: DataFrame) -> DataFrame:
     dated = orders.where(F.col("orderDate").isNotNull()).select("orderID", "orderDate")
     return (dated.join(lines.select("orderID", "productID", "quantity", net().alias("net")), "orderID")
-            .groupBy("orderDate", "productID")
-            .agg(F.count(F.lit(1)).alias("line_count"),
-                 F.coalesce(F.sum("quantity"), F.lit(0).cast("bigint")).alias("units"),
-                 F.count("quantity").alias("units_known"),
-                 F.coalesce(F.sum("net"), F.lit(0).cast(NET_SUM)).alias("total_sales"),
-                 F.count("net").alias("sales_known")))
+            .select("orderDate", "productID", F.lit(1).cast("bigint").alias("line_count"),
+                    _known("quantity", "bigint").alias("units"), _one_if(F.col("quantity").isNotNull()).alias("units_known"),
+                    _known("net", NET_SUM).alias("total_sales"), _one_if(F.col("net").isNotNull()).alias("sales_known")))
 
 
 @dataclass(frozen=True)
@@ -118,7 +118,7 @@ class Rollup:
     """An additive summary of current orders and their distinct lines.
 
     ``contribution(orders, lines)`` maps a set of current orders and their
-    lines to ``keys`` plus additive measures, with one row per key.
+    lines to rows of ``keys`` plus additive measures, to be summed per key.
     """
 
     name: str
@@ -138,6 +138,11 @@ def _latest(df: DataFrame) -> DataFrame:
     return latest_per_key(df, ["orderID"], "updatedAt")
 
 
+def _unseen(lines: DataFrame, seen: DataFrame) -> DataFrame:
+    """Distinct lines that are not stored yet, dealt by their key once for both steps."""
+    return lines.repartition(*LINE_KEY).distinct().join(seen.select(*LINE_KEY), LINE_KEY, "left_anti")
+
+
 def _late(orders: DataFrame) -> DataFrame:
     return (orders.where(F.col("shippedDate") > F.col("requiredDate"))
             .select("orderID", "shipVia", "requiredDate", "shippedDate",
@@ -211,30 +216,24 @@ class OrderStore:
         seen = self._read("lines", ORDER_DETAILS, blocks)
         attempt = self.store.begin(batch)
 
-        incoming = _latest(headers)
-        stored = (_latest(known.join(incoming.select("orderID"), "orderID", "left_semi"))
-                  .select("orderID", F.col("updatedAt").alias("__stored_at")))
-        changed = self._write(attempt, "orders", incoming.join(stored, "orderID", "left")
-                                .where(F.col("__stored_at").isNull()
-                                       | (F.col("updatedAt") > F.col("__stored_at")))
-                                .drop("__stored_at"))
-        fresh = self._write(attempt, "lines", lines.distinct()
-                              .join(seen.select(*LINE_KEY), LINE_KEY, "left_anti"))
+        arrived = self._write(attempt, "orders", headers)
+        fresh = self._write(attempt, "lines", _unseen(lines, seen))
 
         if self.rollups:
-            touched = changed.select("orderID").unionByName(fresh.select("orderID")).distinct()
+            touched = arrived.select("orderID").unionByName(fresh.select("orderID")).distinct()
             old_orders = _latest(known.join(touched, "orderID", "left_semi"))
             old_lines = seen.join(touched, "orderID", "left_semi")
-            new_orders = _latest(old_orders.unionByName(changed))
+            new_orders = _latest(old_orders.unionByName(arrived))
             new_lines = old_lines.unionByName(fresh)
             for rollup in self.rollups:
                 attempt.write(rollup.name, self._delta(rollup, old_orders, old_lines,
                                                        new_orders, new_lines))
         if self.alerts:
             alerted = self._read("alerts", ALERTS, blocks).select("orderID")
-            self._write(attempt, "alerts", _late(changed).join(alerted, "orderID", "left_anti"))
+            current = _latest(known.join(arrived.select("orderID"), "orderID", "left_semi").unionByName(arrived))
+            self._write(attempt, "alerts", _late(current).join(alerted, "orderID", "left_anti"))
         if self.quarantine:
-            self._route_lines(attempt, blocks, known, changed, fresh)
+            self._route_lines(attempt, blocks, known, arrived, fresh)
         attempt.commit()
         while parts := self.store.due_for_merge():
             self._merge(parts)
@@ -247,7 +246,7 @@ class OrderStore:
         def stored(table: str, schema: StructType) -> DataFrame:
             return self._read(table, schema, commits=parts)
 
-        self._write_ordered(attempt, "orders", _latest(stored("orders", ORDER_HEADERS)))
+        self._write(attempt, "orders", _latest(stored("orders", ORDER_HEADERS).repartitionByRange("orderID")))
         self._write_ordered(attempt, "lines", stored("lines", ORDER_DETAILS))
         for rollup in self.rollups:
             attempt.write(rollup.name, self._summed(rollup, self.store.read(rollup.name, self._schema(rollup), parts)))
@@ -266,25 +265,22 @@ class OrderStore:
 
     def _delta(self, rollup: Rollup, old_orders: DataFrame, old_lines: DataFrame,
                new_orders: DataFrame, new_lines: DataFrame) -> DataFrame:
-        keys = list(rollup.keys)
         before = rollup.contribution(old_orders, old_lines)
         after = rollup.contribution(new_orders, new_lines)
-        measures = [c for c in after.columns if c not in keys]
-        negated = before.select(*keys, *[(-F.col(m)).cast(after.schema[m].dataType).alias(m)
-                                         for m in measures])
-        summed = (after.unionByName(negated).groupBy(*keys)
-                  .agg(*[F.sum(m).cast(after.schema[m].dataType).alias(m) for m in measures]))
+        measures = [c for c in after.columns if c not in rollup.keys]
+        negated = before.select(*rollup.keys, *[(-F.col(m)).cast(after.schema[m].dataType).alias(m) for m in measures])
+        summed = self._summed(rollup, after.unionByName(negated))
         return summed.where(functools.reduce(operator.or_, [F.col(m) != 0 for m in measures]))
 
     def _route_lines(self, attempt, blocks: Blocks, known: DataFrame,
-                     changed: DataFrame, fresh: DataFrame) -> None:
-        headers = known.select("orderID").unionByName(changed.select("orderID"))
+                     arrived: DataFrame, fresh: DataFrame) -> None:
+        headers = known.select("orderID").unionByName(arrived.select("orderID"))
         held = fresh.join(headers, "orderID", "left_anti")
         admitted = fresh.join(headers, "orderID", "left_semi")
         released_before = self._read("released", ORDER_DETAILS, blocks)
         waiting = (self._read("quarantine", ORDER_DETAILS, blocks)
                    .join(released_before.select(*LINE_KEY), LINE_KEY, "left_anti"))
-        released = self._write(attempt, "released", waiting.join(changed.select("orderID"),
+        released = self._write(attempt, "released", waiting.join(arrived.select("orderID"),
                                                                  "orderID", "left_semi"))
         self._write(attempt, "quarantine", held)
         self._write(attempt, "curated", admitted.unionByName(released))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from golden import ROWS, T0, T1, frame, golden_tables
 from orderlens.jobs import order_results
 from orderlens.jobs.missing_lines import ARRIVED, WRITTEN, MissingLines
-from orderlens.jobs.order_store import ALERTS, OrderStore
+from orderlens.jobs.order_store import ALERTS, ROLLUPS, OrderStore
 from orderlens.plans import facts, reports, sales
 from orderlens.sources import batch_store
 from orderlens.sources.schemas import ORDER_HEADERS
@@ -173,6 +173,20 @@ def test_state_reads_push_the_block_range_into_the_scan(spark, stored):
     assert "GreaterThanOrEqual(order_block,0), LessThanOrEqual(order_block,0)" in out.getvalue()
 
 
+def _plan(df):
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
+
+
+def test_changes_of_a_rollup_are_dealt_by_its_keys_once(stored):
+    orders, lines = stored.current_orders(), stored.distinct_lines()
+    changes = stored._delta(ROLLUPS["daily_product_sales"], orders, lines, orders, lines)
+    assert _plan(changes).count("hashpartitioning(orderDate") == 1
+    assert changes.count() == 0
+
+
 def test_merged_batches_give_the_same_results(spark, golden, scratch, monkeypatch):
     monkeypatch.setattr(batch_store, "FOLDERS", 2)
     store = _apply(spark, scratch, BATCHES)
