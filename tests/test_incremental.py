@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from golden import ROWS, T0, T1, frame, golden_tables
 from orderlens.jobs import order_results
 from orderlens.jobs.missing_lines import ARRIVED, WRITTEN, MissingLines
-from orderlens.jobs.order_store import ALERTS, ROLLUPS, OrderStore
+from orderlens.jobs.order_store import ALERTS, ROLLUPS, OrderStore, _unseen
 from orderlens.plans import facts, reports, sales
 from orderlens.sources import batch_store
 from orderlens.sources.schemas import ORDER_HEADERS
@@ -187,6 +187,13 @@ def test_changes_of_a_rollup_are_dealt_by_its_keys_once(stored):
     assert changes.count() == 0
 
 
+def test_new_lines_are_dealt_by_their_key_once(stored):
+    lines = stored.distinct_lines()
+    with_stored = _unseen(lines, lines)
+    assert _plan(with_stored).count("Exchange hashpartitioning") <= 2  # one for each side
+    assert with_stored.count() == 0
+
+
 def test_merged_batches_give_the_same_results(spark, golden, scratch, monkeypatch):
     monkeypatch.setattr(batch_store, "FOLDERS", 2)
     store = _apply(spark, scratch, BATCHES)
