@@ -194,6 +194,13 @@ def test_new_lines_are_dealt_by_their_key_once(stored):
     assert with_stored.count() == 0
 
 
+def test_header_rows_are_stored_as_they_came(spark, scratch):
+    store = OrderStore(spark, scratch)
+    store.apply(0, frame(spark, "order_headers", [HEADERS[(11, T0)], HEADERS[(11, T1)]]), None)
+    assert store._read("orders", ORDER_HEADERS).count() == 2
+    assert [(row["customerID"], row["updatedAt"]) for row in store.current_orders().collect()] == [("A", T1)]
+
+
 def test_merged_batches_give_the_same_results(spark, golden, scratch, monkeypatch):
     monkeypatch.setattr(batch_store, "FOLDERS", 2)
     store = _apply(spark, scratch, BATCHES)
