@@ -5,7 +5,8 @@ orders for which it brings an unknown version, and writes the whole history of
 these orders anew: a version that arrives late takes its place between its
 neighbours, whose periods and numbers change with it. Histories written earlier
 stay in the store and are passed over, because each carries the number of the
-commit that wrote it. So every batch writes only the orders it changes.
+commit that wrote it. So every batch writes only the orders it changes,
+and reads only stored orders within the range of its own order IDs.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 import datetime
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType, TimestampType
 
@@ -52,7 +53,9 @@ class OrderHistory:
         if self.store.is_committed(batch):
             return False
         arrived = conform(headers, ORDER_HEADERS).dropDuplicates(["orderID", "updatedAt"])
-        known = (self.history().join(arrived.select("orderID").distinct(), "orderID", "left_semi")
+        lowest, highest = headers.agg(F.min("orderID"), F.max("orderID")).first()
+        known = (self._latest(orders=F.col("orderID").between(lowest, highest))
+                 .join(arrived.select("orderID").distinct(), "orderID", "left_semi")
                  .withColumnRenamed("valid_from", "updatedAt").select(ORDER_HEADERS.fieldNames()))
         attempt = self.store.begin(batch)
         fresh = attempt.write("arrived", arrived.join(known, ["orderID", "updatedAt"], "left_anti"))
@@ -65,9 +68,11 @@ class OrderHistory:
             merge.commit()
         return True
 
-    def _latest(self, commits: Sequence[Commit] | None = None) -> DataFrame:
-        """The histories written last of all orders in the given commits."""
+    def _latest(self, commits: Sequence[Commit] | None = None, orders: Column | None = None) -> DataFrame:
+        """The histories written last of all orders in the given commits, or of those that ``orders`` holds for."""
         rows = self.store.read("history", StructType([*HISTORY.fields, WRITTEN_BY]), commits)
+        if orders is not None:
+            rows = rows.where(orders)
         latest = F.max("written_by").over(Window.partitionBy("orderID"))
         return rows.withColumn("latest", latest).where("written_by = latest").drop("latest")
 

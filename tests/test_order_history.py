@@ -1,9 +1,12 @@
 """The history of orders, for header rows that come in any order and more than once."""
 
+import contextlib
 import datetime as dt
+import io
 import itertools
 
 import pytest
+from pyspark.sql import functions as F
 
 from golden import frame
 from orderlens.jobs.order_history import OrderHistory
@@ -54,3 +57,12 @@ def test_orders_as_of_a_moment(spark, scratch):
     for number, expected in ((1, {(1, "A")}), (4, {(1, "A"), (2, "A")}), (5, {(1, "B"), (2, "A")}), (20, {(1, "C"), (2, "A")})):
         assert {(r["orderID"], r["customerID"]) for r in history.as_of(day(number)).collect()} == expected
     assert history.as_of(dt.datetime(2023, 1, 1)).count() == 0
+
+
+def test_a_batch_reads_stored_orders_in_its_range(spark, scratch):
+    history = OrderHistory(spark, scratch)
+    history.apply(0, frame(spark, "order_headers", [FIRST, OTHER]))
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        history._latest(orders=F.col("orderID").between(2, 7)).explain()
+    assert "GreaterThanOrEqual(orderID,2), LessThanOrEqual(orderID,7)" in out.getvalue()
