@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.jobs.cleaning import output_folder
@@ -44,27 +44,33 @@ def order_documents(t: Tables) -> DataFrame:
                 sort_by=["productID"])
 
 
-def _summary(rows: DataFrame) -> tuple:
+def _summary(rows: DataFrame) -> list[Column]:
     """Number of rows and a checksum of everything in them, whatever their order."""
-    return tuple(rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first())
+    return [F.count(F.lit(1)).alias("documents"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)")).alias("checksum")]
 
 
 def publish_documents(documents: DataFrame, folder: str) -> DataFrame:
     """Write one JSON document per row as ``folder``, unless it is there, and return them as read back.
 
     Raises ``DocumentsDiffer``, and publishes nothing, if what is read back
-    differs in any value.
+    differs in any value. The documents are summed up while they are written,
+    so that they are computed only once.
     """
     spark = documents.sparkSession
+    written = Observation()
 
     def read(root: str) -> DataFrame:
         return spark.read.schema(documents.schema).json(posixpath.join(root, "orders"))
 
+    def write(rows: DataFrame, path: str) -> None:
+        rows.observe(written, *_summary(rows)).write.json(path)
+
     def check(staged: str) -> None:
-        if _summary(read(staged)) != _summary(documents):
+        found = read(staged)
+        if found.agg(*_summary(found)).first().asDict() != written.get:
             raise DocumentsDiffer("the documents read back differ from the orders")
 
-    publish({"orders": documents}, folder, lambda rows, path: rows.write.json(path), check)
+    publish({"orders": documents}, folder, write, check)
     return read(folder)
 
 

@@ -56,6 +56,18 @@ def test_documents_come_back_unchanged(spark, scratch):
     assert publish_documents(rows, f"{scratch}/out").count() == 5
 
 
+def test_documents_are_computed_once(spark, scratch):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(order):
+        computed.add(1)
+        return order
+
+    rows = spark.range(5).select(F.udf(counted, "long")("id").alias("orderID"))
+    assert publish_documents(rows, f"{scratch}/out").count() == 5
+    assert computed.value == 5
+
+
 def test_documents_that_lose_something_are_not_published(spark, scratch):
     rows = spark.createDataFrame([(1, [None, "a"])], "id long, tags array<string>").withColumn("at", F.lit("2024-01-01 00:00:00.1234567"))
     assert publish_documents(rows, f"{scratch}/fine").collect() == rows.collect()
