@@ -41,7 +41,7 @@ import operator
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -66,42 +66,74 @@ ALERTS = StructType.fromJson({"type": "struct", "fields": [
 ]})
 
 
-def _known(value: Column | str, dtype) -> Column:
-    """The value as an addend: 0 where it is NULL."""
-    return F.coalesce(value, F.lit(0)).cast(dtype)
+def _weighed(value: Column | str, dtype) -> Column:
+    """The value as an addend, taken away where the weight is negative: 0 where it is NULL."""
+    known = F.coalesce(value, F.lit(0)).cast(dtype)
+    return F.when(F.col("weight") < 0, -known).otherwise(known).cast(dtype)
 
 
 def _one_if(condition: Column) -> Column:
     return condition.cast("bigint")
 
 
+def _versions(known: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Per order the current version, and the one current before the given rows arrived.
+
+    ``change`` is 1 for a version that has become current, -1 for one that no longer is and 0 for one that stays.
+    """
+    rows = known.withColumn("is_known", F.lit(True)).unionByName(arrived.withColumn("is_known", F.lit(False)))
+    newest = Window.partitionBy("orderID").orderBy(F.col("updatedAt").desc_nulls_last(), F.col("is_known").desc())
+    known_so_far = F.count(F.when(F.col("is_known"), 1)).over(newest.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (rows.withColumns({"is_current": F.row_number().over(newest) == 1, "was_current": F.col("is_known") & (known_so_far == 1)})
+            .where(F.col("is_current") | F.col("was_current"))
+            .withColumn("change", F.col("is_current").cast("int") - F.col("was_current").cast("int"))
+            .drop("is_known", "was_current"))
+
+
+def _marked(seen: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Every line once, dealt by its order; ``is_new`` if it is only among the fresh ones."""
+    rows = seen.withColumn("is_new", F.lit(False)).unionByName(fresh.withColumn("is_new", F.lit(True)))
+    values = [name for name in fresh.columns if name not in LINE_KEY]
+    return (rows.repartition("orderID").groupBy(*LINE_KEY)
+            .agg(F.min("is_new").alias("is_new"), *[F.first(name).alias(name) for name in values]))
+
+
+def _sold(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Lines with their orders' versions, where they change a total.
+
+    A new line counts for the current version, a line stored before only where the version changes.
+    """
+    weight = F.when(F.col("is_new"), F.col("is_current").cast("int")).otherwise(F.col("change"))
+    return orders.join(lines, "orderID").withColumn("weight", weight).where(F.col("weight") != 0)
+
+
 def _monthly(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    sums = (lines.groupBy("orderID")
-            .agg(F.sum(gross()).alias("total_gross"), F.sum(net()).alias("total_sales")))
-    return (orders.where(F.col("orderDate").isNotNull())
-            .select("orderID", F.year("orderDate").alias("year"), F.month("orderDate").alias("month"))
-            .join(sums, "orderID", "left")
-            .select("year", "month", F.lit(1).cast("bigint").alias("order_count"),
-                    _known("total_gross", GROSS_SUM).alias("total_gross"), _known("total_sales", NET_SUM).alias("total_sales")))
+    dated = (orders.where(F.col("orderDate").isNotNull())
+             .select("orderID", F.year("orderDate").alias("year"), F.month("orderDate").alias("month"), "is_current", "change"))
+    counts = dated.where(F.col("change") != 0).select(
+        "year", "month", F.col("change").cast("bigint").alias("order_count"),
+        F.lit(0).cast(GROSS_SUM).alias("total_gross"), F.lit(0).cast(NET_SUM).alias("total_sales"))
+    return counts.unionByName(_sold(dated, lines).select(
+        "year", "month", F.lit(0).cast("bigint").alias("order_count"),
+        _weighed(gross(), GROSS_SUM).alias("total_gross"), _weighed(net(), NET_SUM).alias("total_sales")))
 
 
 def _customer(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    return (orders.select("orderID", "customerID")
-            .join(lines.select("orderID", gross().alias("gross")), "orderID")
-            .select("customerID", _known("gross", GROSS_SUM).alias("total_sales")))
+    return _sold(orders, lines).select("customerID", _weighed(gross(), GROSS_SUM).alias("total_sales"))
 
 
 def _shipper(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    return (orders.where(F.col("shipVia").isNotNull())
-            .select(F.col("shipVia").alias("shipperID"), F.lit(1).cast("bigint").alias("total_orders")))
+    return (orders.where(F.col("shipVia").isNotNull() & (F.col("change") != 0))
+            .select(F.col("shipVia").alias("shipperID"), F.col("change").cast("bigint").alias("total_orders")))
 
 
 def _daily_product(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    dated = orders.where(F.col("orderDate").isNotNull()).select("orderID", "orderDate")
-    return (dated.join(lines.select("orderID", "productID", "quantity", net().alias("net")), "orderID")
-            .select("orderDate", "productID", F.lit(1).cast("bigint").alias("line_count"),
-                    _known("quantity", "bigint").alias("units"), _one_if(F.col("quantity").isNotNull()).alias("units_known"),
-                    _known("net", NET_SUM).alias("total_sales"), _one_if(F.col("net").isNotNull()).alias("sales_known")))
+    return (_sold(orders.where(F.col("orderDate").isNotNull()), lines).withColumn("net", net())
+            .select("orderDate", "productID", F.col("weight").cast("bigint").alias("line_count"),
+                    _weighed("quantity", "bigint").alias("units"),
+                    _weighed(_one_if(F.col("quantity").isNotNull()), "bigint").alias("units_known"),
+                    _weighed("net", NET_SUM).alias("total_sales"),
+                    _weighed(_one_if(F.col("net").isNotNull()), "bigint").alias("sales_known")))
 
 
 @dataclass(frozen=True)
@@ -117,8 +149,9 @@ class Blocks:
 class Rollup:
     """An additive summary of current orders and their distinct lines.
 
-    ``contribution(orders, lines)`` maps a set of current orders and their
-    lines to rows of ``keys`` plus additive measures, to be summed per key.
+    ``contribution(orders, lines)`` maps versions of orders (see ``_versions``)
+    and lines (see ``_marked``) to rows of ``keys`` plus signed changes of
+    additive measures, to be summed per key.
     """
 
     name: str
@@ -171,16 +204,20 @@ class OrderStore:
         if rollup.name not in self._schemas:
             empty_orders = self.spark.createDataFrame([], ORDER_HEADERS)
             empty_lines = self.spark.createDataFrame([], ORDER_DETAILS)
-            self._schemas[rollup.name] = rollup.contribution(empty_orders, empty_lines).schema
+            self._schemas[rollup.name] = rollup.contribution(
+                _versions(empty_orders, empty_orders), _marked(empty_lines, empty_lines)).schema
         return self._schemas[rollup.name]
 
     def _block(self) -> Column:
         return F.floor(F.col("orderID") / F.lit(self.block_size)).cast("long")
 
     def _blocks_of(self, *frames: DataFrame) -> Blocks:
-        """The order blocks of the given rows, which stay in Spark, and the lowest and highest one."""
+        """The order blocks of the given rows, which stay in Spark, and the lowest and highest one.
+
+        They are kept until the caller unpersists them, because every table read with them would look through the rows again.
+        """
         ids = functools.reduce(DataFrame.unionByName, [f.select("orderID") for f in frames])
-        blocks = ids.select(F.coalesce(self._block(), F.lit(NO_BLOCK)).alias(BLOCK)).distinct()
+        blocks = ids.select(F.coalesce(self._block(), F.lit(NO_BLOCK)).alias(BLOCK)).distinct().persist()
         return Blocks(blocks, *blocks.agg(F.min(BLOCK), F.max(BLOCK)).first())
 
     def _read(self, table: str, schema: StructType, blocks: Blocks | None = None,
@@ -211,29 +248,22 @@ class OrderStore:
             else self.spark.createDataFrame([], ORDER_HEADERS)
         lines = conform(lines, ORDER_DETAILS) if lines is not None \
             else self.spark.createDataFrame([], ORDER_DETAILS)
-        blocks = self._blocks_of(headers, lines)
-        known = self._read("orders", ORDER_HEADERS, blocks)
-        seen = self._read("lines", ORDER_DETAILS, blocks)
         attempt = self.store.begin(batch)
-
         arrived = self._write(attempt, "orders", headers)
+        blocks = self._blocks_of(arrived, lines)
+        known = self._read("orders", ORDER_HEADERS, blocks)
+        seen = self._read("lines", ORDER_DETAILS, blocks)
         fresh = self._write(attempt, "lines", _unseen(lines, seen))
 
-        if self.rollups:
-            touched = arrived.select("orderID").unionByName(fresh.select("orderID")).distinct()
-            old_orders = _latest(known.join(touched, "orderID", "left_semi"))
-            old_lines = seen.join(touched, "orderID", "left_semi")
-            new_orders = _latest(old_orders.unionByName(arrived))
-            new_lines = old_lines.unionByName(fresh)
-            for rollup in self.rollups:
-                attempt.write(rollup.name, self._delta(rollup, old_orders, old_lines,
-                                                       new_orders, new_lines))
+        for rollup in self.rollups:
+            attempt.write(rollup.name, self._delta(rollup, known, seen, arrived, fresh))
         if self.alerts:
             alerted = self._read("alerts", ALERTS, blocks).select("orderID")
             current = _latest(known.join(arrived.select("orderID"), "orderID", "left_semi").unionByName(arrived))
             self._write(attempt, "alerts", _late(current).join(alerted, "orderID", "left_anti"))
         if self.quarantine:
             self._route_lines(attempt, blocks, known, arrived, fresh)
+        blocks.frame.unpersist()
         attempt.commit()
         while parts := self.store.due_for_merge():
             self._merge(parts)
@@ -263,13 +293,11 @@ class OrderStore:
         """Write an order-keyed table so that each file holds a range of orders of its own."""
         self._write(attempt, table, df.repartitionByRange("orderID"))
 
-    def _delta(self, rollup: Rollup, old_orders: DataFrame, old_lines: DataFrame,
-               new_orders: DataFrame, new_lines: DataFrame) -> DataFrame:
-        before = rollup.contribution(old_orders, old_lines)
-        after = rollup.contribution(new_orders, new_lines)
-        measures = [c for c in after.columns if c not in rollup.keys]
-        negated = before.select(*rollup.keys, *[(-F.col(m)).cast(after.schema[m].dataType).alias(m) for m in measures])
-        summed = self._summed(rollup, after.unionByName(negated))
+    def _delta(self, rollup: Rollup, known: DataFrame, seen: DataFrame,
+               arrived: DataFrame, fresh: DataFrame) -> DataFrame:
+        """How arriving orders and lines change a rollup; what is stored already changes nothing."""
+        summed = self._summed(rollup, rollup.contribution(_versions(known, arrived), _marked(seen, fresh)))
+        measures = [c for c in summed.columns if c not in rollup.keys]
         return summed.where(functools.reduce(operator.or_, [F.col(m) != 0 for m in measures]))
 
     def _route_lines(self, attempt, blocks: Blocks, known: DataFrame,

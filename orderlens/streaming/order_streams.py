@@ -63,13 +63,12 @@ def start_order_stream(store: OrderStore | MissingLines, checkpoint: str, header
     """
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        headers = batch.where(F.col("header").isNotNull()).select("header.*")
+        lines = batch.where(F.col("line").isNotNull()).select("line.*").persist()  # headers are read only once
         try:
-            headers = batch.where(F.col("header").isNotNull()).select("header.*")
-            lines = batch.where(F.col("line").isNotNull()).select("line.*")
             store.apply(batch_id, headers if headers_dir else None, lines if lines_dir else None)
         finally:
-            batch.unpersist()
+            lines.unpersist()
 
     writer = (arrivals(store.spark, headers_dir, lines_dir, files_per_batch, line_type)
               .writeStream.foreachBatch(fold)

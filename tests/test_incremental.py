@@ -194,6 +194,19 @@ def test_new_lines_are_dealt_by_their_key_once(stored):
     assert with_stored.count() == 0
 
 
+def test_arriving_headers_are_read_once(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    rows = frame(spark, "order_headers", BATCHES[1][0])
+    headers = spark.createDataFrame(rows.rdd.map(counted), rows.schema)
+    OrderStore(spark, scratch, rollups=["customer_sales"]).apply(0, headers, frame(spark, "order_details", BATCHES[1][1]))
+    assert read.value == len(BATCHES[1][0])
+
+
 def test_header_rows_are_stored_as_they_came(spark, scratch):
     store = OrderStore(spark, scratch)
     store.apply(0, frame(spark, "order_headers", [HEADERS[(11, T0)], HEADERS[(11, T1)]]), None)
