@@ -302,9 +302,10 @@ class OrderStore:
 
     def _route_lines(self, attempt, blocks: Blocks, known: DataFrame,
                      arrived: DataFrame, fresh: DataFrame) -> None:
-        headers = known.select("orderID").unionByName(arrived.select("orderID"))
-        held = fresh.join(headers, "orderID", "left_anti")
-        admitted = fresh.join(headers, "orderID", "left_semi")
+        headers = known.select("orderID").unionByName(arrived.select("orderID")).distinct()
+        routed = fresh.join(headers.withColumn("has_header", F.lit(True)), "orderID", "left").persist()  # written in two parts
+        held = routed.where(F.col("has_header").isNull()).select(fresh.columns)
+        admitted = routed.where(F.col("has_header")).select(fresh.columns)
         released_before = self._read("released", ORDER_DETAILS, blocks)
         waiting = (self._read("quarantine", ORDER_DETAILS, blocks)
                    .join(released_before.select(*LINE_KEY), LINE_KEY, "left_anti"))
@@ -312,6 +313,7 @@ class OrderStore:
                                                                  "orderID", "left_semi"))
         self._write(attempt, "quarantine", held)
         self._write(attempt, "curated", admitted.unionByName(released))
+        routed.unpersist()
 
     # Reading the stored results.
 
