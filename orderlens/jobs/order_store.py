@@ -259,8 +259,7 @@ class OrderStore:
             attempt.write(rollup.name, self._delta(rollup, known, seen, arrived, fresh))
         if self.alerts:
             alerted = self._read("alerts", ALERTS, blocks).select("orderID")
-            current = _latest(known.join(arrived.select("orderID"), "orderID", "left_semi").unionByName(arrived))
-            self._write(attempt, "alerts", _late(current).join(alerted, "orderID", "left_anti"))
+            self._write(attempt, "alerts", _late(_latest(known.unionByName(arrived))).join(alerted, "orderID", "left_anti"))
         if self.quarantine:
             self._route_lines(attempt, blocks, known, arrived, fresh)
         blocks.frame.unpersist()
