@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from orderlens.sources.batch_store import BatchStore
+from orderlens.sources.schemas import ORDER_HEADERS
 
 ORDER_ID = StructField("orderID", LongType())
 WRITTEN = StructType([ORDER_ID, StructField("written_at", TimestampType()), StructField("customerID", StringType()),
                       StructField("last_seen", TimestampType())])
+HEADER = StructType([ORDER_HEADERS[name] for name in ("orderID", "customerID", "updatedAt")])
 ARRIVED = StructType([ORDER_ID, StructField("arrived_at", TimestampType())])
 
 
@@ -34,7 +36,7 @@ def _first_arrivals(lines: DataFrame) -> DataFrame:
 class MissingLines:
     """What is known of orders and their first lines under ``root``, extended by ``apply``.
 
-    It can stand in for an order store in ``start_order_stream``.
+    It can stand in for an order store in ``start_order_stream``, with ``HEADER`` and ``ARRIVED`` as the types to read.
     """
 
     def __init__(self, spark: SparkSession, root: str):

@@ -31,9 +31,9 @@ def _read(spark: SparkSession, folder: str, schema, files_per_batch: int) -> Dat
 
 
 def arrivals(spark: SparkSession, headers_dir: str | None, lines_dir: str | None,
-             files_per_batch: int = 1, line_type: StructType = ORDER_DETAILS) -> DataFrame:
+             files_per_batch: int = 1, line_type: StructType = ORDER_DETAILS,
+             header_type: StructType = ORDER_HEADERS) -> DataFrame:
     """One stream of ``header`` and ``line`` structs; exactly one is set per row."""
-    header_type = ORDER_HEADERS
     parts = []
     if headers_dir:
         h = _read(spark, headers_dir, header_type, files_per_batch)
@@ -54,8 +54,10 @@ def arrivals(spark: SparkSession, headers_dir: str | None, lines_dir: str | None
 def start_order_stream(store: OrderStore | MissingLines, checkpoint: str, headers_dir: str | None = None,
                        lines_dir: str | None = None, files_per_batch: int = 1,
                        available_now: bool = True, name: str | None = None,
-                       line_type: StructType = ORDER_DETAILS) -> StreamingQuery:
-    """Start folding arriving files into ``store``. Lines are read with the columns of ``line_type``.
+                       line_type: StructType = ORDER_DETAILS, header_type: StructType = ORDER_HEADERS) -> StreamingQuery:
+    """Start folding arriving files into ``store``.
+
+    Only the columns of ``line_type`` are read of lines, and those of ``header_type`` of headers.
 
     With ``available_now`` the query processes every file present at start,
     ``files_per_batch`` per source and micro-batch, and then stops; otherwise
@@ -70,7 +72,7 @@ def start_order_stream(store: OrderStore | MissingLines, checkpoint: str, header
         finally:
             lines.unpersist()
 
-    writer = (arrivals(store.spark, headers_dir, lines_dir, files_per_batch, line_type)
+    writer = (arrivals(store.spark, headers_dir, lines_dir, files_per_batch, line_type, header_type)
               .writeStream.foreachBatch(fold)
               .option("checkpointLocation", checkpoint))
     if name:
